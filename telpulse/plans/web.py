@@ -130,13 +130,19 @@ def key_pattern_check(spark: SparkSession, root: str) -> DataFrame:
     return key_patterns(Tables(spark, root).web_hits)
 
 
-def daily_reach(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact distinct hits and sketch-based distinct visitors and accounts."""
+def daily_reach(hits: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per day: exact distinct hits and HLL-sketch distinct visitors and accounts.
+
+    The sketches (2^lg_k buckets, about 0.8% relative error at lg_k = 14)
+    merge map-side, so a day's state stays a few kilobytes however many
+    hits it holds; small days stay in the sketch's exact coupon mode."""
     day = F.to_date("event_ts").alias("day")
-    return hits.groupBy(day).agg(
+    agg = hits.groupBy(day).agg(
         F.countDistinct("hit_id").alias("hits"),
-        F.approx_count_distinct("visitor_uuid", rsd).alias("visitors"),
-        F.approx_count_distinct("ban", rsd).alias("accounts"))
+        F.hll_sketch_agg("visitor_uuid", lg_k).alias("_v"),
+        F.hll_sketch_agg("ban", lg_k).alias("_a"))
+    return agg.select("day", "hits", F.hll_sketch_estimate("_v").alias("visitors"),
+                      F.hll_sketch_estimate("_a").alias("accounts"))
 
 
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
