@@ -91,3 +91,36 @@ def average_rank(df: DataFrame, value: str, tiebreak: str, name: str = "avg_rank
     if total_as:
         out = out.withColumnRenamed("_n", total_as)
     return out.drop("_rn", "_n") if not total_as else out.drop("_rn")
+
+
+def grouped_row_number(df: DataFrame, group: str, order: Sequence[Column], name: str = "rn",
+                       size_as: str | None = None) -> DataFrame:
+    """1-based position within each value of ``group`` along ``order``.
+
+    One global ordering on (group, order); each group's first position and
+    size come from a per-group aggregate joined back.  Suited to few large
+    groups (labels, segments, models), where a window per group would put
+    each whole group in one task."""
+    ranked = global_row_number(df, [F.col(group).asc_nulls_first(), *order], name="_grn")
+    bounds = ranked.groupBy(group).agg(F.min("_grn").alias("_first"), F.count(F.lit(1)).alias("_gsize"))
+    out = ranked.join(bounds, group, "left").withColumn(name, F.col("_grn") - F.col("_first") + 1)
+    if size_as:
+        out = out.withColumnRenamed("_gsize", size_as)
+    return out.drop("_grn", "_first", "_gsize")
+
+
+def global_cumsum(df: DataFrame, order: Sequence[Column], value: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Running total of ``value`` along a total ``order``, distributed.
+
+    Range partitions are summed locally (a window per partition id, so each
+    range stays in one task) and shifted by the totals of earlier ranges."""
+    n = _partitions(df, partitions)
+    s = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = s.withColumn("_loc", F.sum(value).over(w))
+    totals = s.groupBy("_pid").agg(F.sum(value).alias("_tot"))
+    offsets = totals.select("_pid", F.coalesce(F.sum("_tot").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_loc") + F.col("_off"))
+            .drop("_pid", "_loc", "_off"))

@@ -9,9 +9,16 @@ from __future__ import annotations
 from importlib import resources
 
 
+import re
+
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+
 def reference_sql(name: str) -> str:
-    """Text of ``sql/<name>.sql`` beside the jobs."""
-    return resources.files("telpulse.plans").joinpath("sql", f"{name}.sql").read_text()
+    """Text of ``sql/<name>.sql`` beside the jobs; ``{{other}}`` stands for the
+    statement of another job, used as a subquery."""
+    text = resources.files("telpulse.plans").joinpath("sql", f"{name}.sql").read_text()
+    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text)
 
 
 def available() -> list[str]:
