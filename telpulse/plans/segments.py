@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telpulse.functions import code_or_unknown
-from telpulse.plans.common import active_instances, churn_labels, d, version_asof
+from telpulse.plans.common import active_instances, churn_labels, d, latest_bills, version_asof
 from telpulse.sources.tables import Tables
 
 
@@ -54,3 +54,35 @@ def band_migration(pi: DataFrame) -> DataFrame:
 def segment_migration(spark: SparkSession, root: str) -> DataFrame:
     """Monthly-charge band migration between consecutive snapshots."""
     return band_migration(Tables(spark, root).product_instances)
+
+
+def month_panel(pi: DataFrame, bills: DataFrame, cohort_dt: dt.date, first: dt.date, last: dt.date) -> DataFrame:
+    """One row per cohort account and month from ``first`` to ``last``.
+
+    The cohort is the accounts active on ``cohort_dt``.  Each account's month
+    series comes from a generator (no join), then the per-month holdings and
+    the latest-reissue bills, both pre-aggregated to (ban, month), are
+    left-joined on that key, so a month without data still has its row."""
+    act = active_instances(pi).where(F.col("snap_dt").between(F.lit(first), F.lit(last)))
+    cohort = act.where(F.col("snap_dt") == F.lit(cohort_dt)).select("ban").distinct()
+    months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    grid = cohort.select("ban", F.explode(months).alias("month"))
+    held = act.groupBy("ban", F.col("snap_dt").alias("month")).agg(
+        F.countDistinct("prod_instnc_id").alias("_n"))
+    end = F.last_day(F.lit(last))
+    billed = (latest_bills(bills.where(F.col("bill_dt").between(F.lit(first), end)))
+              .groupBy("ban", F.trunc("bill_dt", "month").alias("month"))
+              .agg(F.sum(F.col("tot_inv_amt").cast("double")).alias("_amt"), F.count(F.lit(1)).alias("_bills")))
+    out = grid.join(held, ["ban", "month"], "left").join(billed, ["ban", "month"], "left")
+    return out.select(
+        "ban", "month",
+        F.when(F.col("_n").isNotNull(), 1).otherwise(0).alias("present"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_products"),
+        F.coalesce(F.col("_amt"), F.lit(0.0)).alias("billed"),
+        F.when(F.col("_bills") > 0, 1).otherwise(0).alias("billed_flag"))
+
+
+def monthly_panel(spark: SparkSession, root: str) -> DataFrame:
+    """January 2024 active cohort followed monthly through June 2024."""
+    t = Tables(spark, root)
+    return month_panel(t.product_instances, t.bill_documents, d("2024-01-01"), d("2024-01-01"), d("2024-06-01"))
