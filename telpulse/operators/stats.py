@@ -22,9 +22,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     vals = df.select(F.col(group), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     ranked = global_row_number(vals, [F.col(group).asc_nulls_first(), F.col("_v").asc()], name="_rn")
     bounds = ranked.groupBy(group).agg(F.min("_rn").alias("_first"), F.count(F.lit(1)).alias("n"))
-    spark = df.sparkSession
-    probs_df = spark.createDataFrame([(float(p),) for p in probs], "prob double")
-    targets = (bounds.crossJoin(F.broadcast(probs_df))
+    targets = (bounds.select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob"))
                .withColumn("_pos", F.col("prob") * (F.col("n") - 1))
                .withColumn("_lo", F.floor("_pos").cast("long"))
                .withColumn("_hi", F.ceil("_pos").cast("long"))

@@ -67,7 +67,7 @@ def reason_counts(calls: DataFrame) -> DataFrame:
     c = calls.distinct().select(F.coalesce(normalize_text("call_rsn_txt"), F.lit("unknown")).alias("reason"))
     per = c.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
     total = c.agg(F.count(F.lit(1)).alias("_t"))
-    return per.crossJoin(F.broadcast(total)).select("reason", "n", (F.col("n") / F.col("_t")).alias("share"))
+    return per.select("reason", "n", (F.col("n") / total.scalar()).alias("share"))
 
 
 def call_reason_counts(spark: SparkSession, root: str) -> DataFrame:

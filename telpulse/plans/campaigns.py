@@ -56,10 +56,9 @@ def first_touch(cohort: DataFrame, contacts: DataFrame, start: dt.date, end: dt.
                 (trim_upper("disposition") != "IGNORED")))
     day = F.to_date("contact_ts")
     per = c.groupBy("ban", "channel_cd").agg(F.min(day).alias("t"), F.min(F.when(reached, day)).alias("r"))
-    spark = cohort.sparkSession
-    channels = spark.createDataFrame([(ch,) for ch in CHANNELS], "channel_cd string")
     never = F.lit(d("1900-01-01"))
-    return (cohort.crossJoin(F.broadcast(channels)).join(per, ["ban", "channel_cd"], "left")
+    each_channel = cohort.select("ban", F.explode(F.array(*[F.lit(ch) for ch in CHANNELS])).alias("channel_cd"))
+    return (each_channel.join(per, ["ban", "channel_cd"], "left")
             .select("ban", "channel_cd", F.coalesce("t", never).alias("first_targeted"),
                     F.coalesce("r", never).alias("first_reached")))
 
@@ -78,7 +77,8 @@ def retention(arms: DataFrame, pi: DataFrame, dates) -> DataFrame:
     active = active_instances(pi).join(F.broadcast(dates_df), "snap_dt").select("ban", "snap_dt").distinct()
     sizes = arms.groupBy("arm").agg(F.count(F.lit(1)).alias("n_cohort"))
     hits = arms.join(active, "ban").groupBy("arm", "snap_dt").agg(F.count(F.lit(1)).alias("n_active"))
-    return (sizes.crossJoin(F.broadcast(dates_df)).join(hits, ["arm", "snap_dt"], "left")
+    each_date = sizes.select("*", F.explode(F.array(*[F.lit(x) for x in dates])).alias("snap_dt"))
+    return (each_date.join(hits, ["arm", "snap_dt"], "left")
             .select("arm", "snap_dt", "n_cohort", F.coalesce("n_active", F.lit(0)).alias("n_active"))
             .withColumn("retention", F.col("n_active") / F.col("n_cohort")))
 
@@ -146,7 +146,7 @@ def pre_post(arms: DataFrame, pi: DataFrame, bills: DataFrame, deacts: DataFrame
     b = latest_bills(bills).select("ban", "bill_dt", "tot_inv_amt")
     rev = (b.join(F.broadcast(per_df), (F.col("bill_dt") >= F.date_sub("at", 30)) & (F.col("bill_dt") < F.col("at")))
            .join(arms, "ban").groupBy("arm", "period").agg(F.sum("tot_inv_amt").alias("_rev")))
-    base = sizes.crossJoin(F.broadcast(per_df.select("period")))
+    base = sizes.select("*", F.explode(F.array(*[F.lit(k) for k in periods])).alias("period"))
     out = (base.join(act, ["arm", "period"], "left").join(churn, ["arm", "period"], "left")
            .join(rev, ["arm", "period"], "left"))
     return out.select(

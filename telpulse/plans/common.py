@@ -99,7 +99,7 @@ def complete_snapshot(pi: DataFrame, recent: int = 6, ratio: float = 0.8) -> Dat
     w = Window.orderBy(F.col("snap_dt").desc())
     recent_rows = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= recent)
     mean = recent_rows.agg(F.avg("n_rows").alias("_mean"))
-    ok = recent_rows.crossJoin(mean).where(F.col("n_rows") >= ratio * F.col("_mean"))
+    ok = recent_rows.where(F.col("n_rows") >= ratio * mean.scalar())
     return ok.orderBy(F.col("snap_dt").desc()).limit(1).select("snap_dt", "n_rows")
 
 

@@ -29,11 +29,11 @@ def lift_by_quantile(scored: DataFrame, q: int = 10) -> DataFrame:
             .groupBy("_g").agg(F.array_sort(F.collect_list(F.struct("prob", "value"))).alias("_c"))
             .select(F.transform("_c", lambda s: s["value"]).alias("_cuts")))
     overall = scored.agg(F.avg("label").alias("_overall"))
-    binned = scored.crossJoin(F.broadcast(cuts)).withColumn(
+    binned = scored.withColumn("_cuts", cuts.scalar()).withColumn(
         "bin", (F.lit(q) - F.size(F.filter("_cuts", lambda c: F.col("score") > c))).cast("int"))
     out = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
                                     F.avg("label").alias("actual_rate"))
-    return out.crossJoin(F.broadcast(overall)).select(
+    return out.withColumn("_overall", overall.scalar()).select(
         "bin", "n", "mean_score", "actual_rate",
         F.when(F.col("_overall") != 0, F.col("actual_rate") / F.col("_overall")).alias("lift"))
 
@@ -111,7 +111,7 @@ def roc_pr_auc(scored: DataFrame) -> DataFrame:
     pos_rn = global_row_number(pos, [F.col("score").desc(), F.col("ban").asc()], name="_rp")
     tp = pos_rn.groupBy("score").agg(F.max("_rp").alias("_tp"), F.count(F.lit(1)).alias("_ps"))
     ap = tp.join(at_or_above, "score").agg(F.sum(F.col("_ps") * F.col("_tp") / F.col("_all")).alias("_ap"))
-    out = totals.crossJoin(rsum).crossJoin(ap)
+    out = totals.withColumn("_rs", rsum.scalar()).withColumn("_ap", ap.scalar())
     p, n = F.col("positives"), F.col("n")
     neg = n - p
     ok = (p > 0) & (neg > 0)

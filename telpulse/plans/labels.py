@@ -91,7 +91,7 @@ def downsample_negatives(rows: DataFrame, ratio: float = 3.0, seed: int = SEED)
     target = pos.agg((F.count(F.lit(1)) * ratio).alias("_target"))
     acc = negs.groupBy("ban").agg(F.count(F.lit(1)).alias("_rows")).withColumn("_h", seeded_hash("ban", seed=seed))
     cum = global_cumsum(acc, [F.col("_h"), F.col("ban")], "_rows", "_cum")
-    chosen = cum.crossJoin(F.broadcast(target)).where(F.col("_cum") <= F.col("_target")).select("ban")
+    chosen = cum.where(F.col("_cum") <= target.scalar()).select("ban")
     kept = negs.join(chosen, "ban", "left_semi")
     return pos.unionByName(kept).select("ban", "ref_dt", F.col("label").cast("int").alias("label"))
 

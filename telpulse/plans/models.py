@@ -70,7 +70,7 @@ def _class_weights(df: DataFrame) -> DataFrame:
     """Weight each class by n / (2 × class count) so both classes count alike."""
     counts = df.groupBy("label").agg(F.count(F.lit(1)).alias("_c"))
     total = df.agg(F.count(F.lit(1)).alias("_n"))
-    w = counts.crossJoin(total).select("label", (F.col("_n") / (2.0 * F.col("_c"))).alias("weight"))
+    w = counts.select("label", (total.scalar() / (2.0 * F.col("_c"))).alias("weight"))
     return df.join(F.broadcast(w), "label")
 
 

@@ -108,7 +108,7 @@ def consistency(hits: DataFrame) -> DataFrame:
     feed = h.agg(F.countDistinct("_d").alias("_feed"))
     per = (h.where(F.col("ban").isNotNull()).select("ban", "_d").distinct()
            .groupBy("ban").agg(F.count(F.lit(1)).alias("active_days")))
-    return per.crossJoin(F.broadcast(feed)).select(
+    return per.withColumn("_feed", feed.scalar()).select(
         "ban", "active_days", (F.lit(100.0) * F.col("active_days") / F.col("_feed")).alias("consistency"))
 
 
