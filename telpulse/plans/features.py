@@ -15,7 +15,7 @@ from telpulse.functions import code_or_unknown, contract_end_date, trim_upper
 from telpulse.plans.billing import billing_stats, charge_pivot
 from telpulse.plans.calls import call_stats
 from telpulse.plans.common import PRODUCT_TYPES, active_instances, version_asof
-from telpulse.plans.web import trailing_counts
+from telpulse.plans.web import trailing_counts, url_flags
 from telpulse.sources.tables import Tables
 
 CATEGORICAL = ("province", "cr_risk_txt", "ebill_ind", "lang_cd", "pay_mthd_cd")
@@ -87,19 +87,48 @@ def web_family(keys: DataFrame, hits: DataFrame) -> DataFrame:
     return trailing_counts(keys, hits)
 
 
+def browsing_family(keys: DataFrame, hits: DataFrame, months: int = 3) -> DataFrame:
+    """Cancel, billing and offer page hits of the ``months`` whole months
+    before ref_dt, from the monthly URL-taxonomy counts."""
+    m = url_flags(hits).withColumnRenamed("ban", "_b")
+    ref_month = F.trunc("ref_dt", "month")
+    j = keys.join(m, (F.col("ban") == F.col("_b")) & (F.col("month") < ref_month) &
+                  (F.col("month") >= F.add_months(ref_month, -months)))
+    return j.groupBy("ban", "ref_dt").agg(F.sum("cancel_hits").alias("cancel_hits_3m"),
+                                         F.sum("billing_hits").alias("billing_hits_3m"),
+                                         F.sum("offer_hits").alias("offer_hits_3m"))
+
+
+def deactivation_family(keys: DataFrame, deacts: DataFrame, months: int = 12) -> DataFrame:
+    """Earlier product deactivations of the account (voluntary and
+    involuntary) dated in the ``months`` months before ref_dt."""
+    dv = (deacts.where(F.col("deact_dt").isNotNull()).select("ban", "prod_instnc_id", "deact_dt", "vol", "invol")
+          .distinct().withColumnRenamed("ban", "_b"))
+    j = keys.join(dv, (F.col("ban") == F.col("_b")) & (F.col("deact_dt") < F.col("ref_dt")) &
+                  (F.col("deact_dt") >= F.add_months("ref_dt", -months)))
+    return j.groupBy("ban", "ref_dt").agg(F.sum(F.when(F.col("vol") == 1, 1).otherwise(0)).alias("prior_vol_deacts"),
+                                         F.sum(F.when(F.col("invol") == 1, 1).otherwise(0)).alias("prior_invol_deacts"))
+
+
 def assemble(spine: DataFrame, t: Tables, with_web: bool = False) -> DataFrame:
-    """Left-join every family onto the spine; counts without facts become 0."""
+    """Left-join every family onto the spine; counts without facts become 0.
+
+    Without web data there are eight families; ``with_web`` adds trailing
+    web activity and page-type browsing."""
     keys = _keys(spine)
     fams = [billing_stats(keys, t.bill_documents).drop("last_z"), bill_lag_family(keys, t.bill_documents),
             charge_family(keys, t.bill_charges, t.bill_documents),
             call_stats(keys, t.call_sessions), call_recency_family(keys, t.call_sessions),
-            holding_family(keys, t.product_instances), profile_family(keys, t.billing_accounts)]
+            holding_family(keys, t.product_instances), profile_family(keys, t.billing_accounts),
+            deactivation_family(keys, t.deactivations)]
+    zero = ["call_days", "prev_instances", "prior_vol_deacts", "prior_invol_deacts"]
+    zero += [f"prev_n_{p.lower()}" for p in PRODUCT_TYPES]
     if with_web:
-        fams.append(web_family(keys, t.web_hits))
+        fams += [web_family(keys, t.web_hits), browsing_family(keys, t.web_hits)]
+        zero += ["cancel_hits_3m", "billing_hits_3m", "offer_hits_3m"]
     out = spine
     for f in fams:
         out = out.join(f, ["ban", "ref_dt"], "left")
-    zero = ["call_days", "prev_instances"] + [f"prev_n_{p.lower()}" for p in PRODUCT_TYPES]
     return out.fillna(0, subset=zero).fillna("UNKNOWN", subset=list(CATEGORICAL))
 
 

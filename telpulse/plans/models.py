@@ -47,9 +47,11 @@ def feature_table(spark: SparkSession, t: Tables, spine: DataFrame, with_web: bo
 
 
 def churn_feature_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Spine plus all feature families, stored by split (the mode of each row)."""
+    """Spine plus all ten feature families, stored by split (the mode of
+    each row).  The spine is written first, so every family starts from a
+    short lineage instead of re-deriving the labels."""
     t = Tables(spark, root)
-    spine = spine_of(t)
+    spine = persist_spine(spark, spine_of(t), scratch_path(spark, "churn_spine"))
     target = path or scratch_path(spark, "churn_feature_table")
     (assemble(spine, t, with_web=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("split_type").parquet(target))

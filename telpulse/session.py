@@ -54,6 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    For inputs that later steps read many times (a neighbour search reads
+    its rows on both sides); the saved copy survives the loss of the
+    executors that computed it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for one written stage."""
     return f"{checkpoint_root(spark)}/telpulse/{name}-{uuid.uuid4().hex[:12]}"
