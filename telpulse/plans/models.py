@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,14 +58,21 @@ def churn_feature_table(spark: SparkSession, root: str, path: str | None = None)
     return spark.read.parquet(target)
 
 
-def _prep_stages(numeric: list[str]) -> tuple[list, list[str]]:
+def _prep_stages(numeric: list[str], one_hot: bool = False) -> tuple[list, list[str]]:
+    """Encoders, median imputer and assembler.  Trees read category indices
+    directly; ``one_hot`` expands them into indicator vectors for linear
+    models, which would otherwise read the indices as magnitudes."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
                 for c in CATEGORICAL]
     imputed = [f"{c}_imp" for c in numeric]
     imputer = Imputer(inputCols=numeric, outputCols=imputed, strategy="median")
-    features = imputed + [f"{c}_idx" for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    return indexers + [imputer, assembler], numeric + [f"{c}_idx" for c in CATEGORICAL]
+    stages = indexers + [imputer]
+    cats = [f"{c}_idx" for c in CATEGORICAL]
+    if one_hot:
+        stages.append(OneHotEncoder(inputCols=cats, outputCols=[f"{c}_ohe" for c in CATEGORICAL], handleInvalid="keep"))
+        cats = [f"{c}_ohe" for c in CATEGORICAL]
+    assembler = VectorAssembler(inputCols=imputed + cats, outputCol="features", handleInvalid="keep")
+    return stages + [assembler], numeric + [f"{c}_idx" for c in CATEGORICAL]
 
 
 def _class_weights(df: DataFrame) -> DataFrame:
@@ -253,7 +260,7 @@ def model_leaderboard(spark: SparkSession, root: str, folds: int = 3) -> DataFra
     table = feature_table(spark, t, spine)
     numeric = _numeric_columns(table)
     table = _cast_numeric(table, numeric)
-    stages, _ = _prep_stages(numeric)
+    stages, _ = _prep_stages(numeric, one_hot=True)
     prep = Pipeline(stages=stages).fit(table.where(F.col("split_type") == "train"))
     data = prep.transform(_class_weights(table.where(F.col("split_type") == "train")))
     test = prep.transform(table.where(F.col("split_type") == "test"))
@@ -267,7 +274,7 @@ def model_leaderboard(spark: SparkSession, root: str, folds: int = 3) -> DataFra
     rows = []
     for name, est, grid in candidates:
         cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=TopShareCaptured(0.1),
-                            numFolds=folds, seed=7)
+                            numFolds=folds, seed=7, parallelism=len(grid))
         best = cv.fit(data).bestModel
         params = {p.name: best.getOrDefault(p) for p in grid[0].keys()}
         pred = best.transform(test)
