@@ -209,3 +209,20 @@ def campaign_followup_list(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     arms = campaign_arms(t.campaign_contacts, t.product_instances)
     return followup_list(t.campaign_contacts, arms)
+
+
+def product_mix_by_arm(arms: DataFrame, pi: DataFrame, snap_dt: dt.date) -> DataFrame:
+    """Accounts and mean distinct active product types per arm on ``snap_dt``
+    (accounts without an active product count as 0)."""
+    types = (active_instances(pi).where(F.col("snap_dt") == F.lit(snap_dt))
+             .groupBy("ban").agg(F.countDistinct("product").alias("_types")))
+    j = arms.join(types, "ban", "left")
+    return j.groupBy("arm").agg(F.count(F.lit(1)).alias("n_accounts"),
+                                F.avg(F.coalesce(F.col("_types"), F.lit(0))).alias("mean_products"))
+
+
+def campaign_product_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Product mix of the CMP2405 arms on the campaign's snapshot, 2024-05-01."""
+    t = Tables(spark, root)
+    return product_mix_by_arm(campaign_arms(t.campaign_contacts, t.product_instances), t.product_instances,
+                              d("2024-05-01"))

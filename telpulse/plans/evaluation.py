@@ -163,3 +163,34 @@ def eval_top_k_product(spark: SparkSession, root: str) -> DataFrame:
                         F.col("product").isin(*PRODUCT_MODELS.values()))
              .select("ban", "product").distinct())
     return top_k_capture(scores, truth)
+
+
+def cumulative_lift(scored: DataFrame, step_pct: int = 5) -> DataFrame:
+    """Lift of the top x% of rows by score, for x = step, 2 × step, .. 100.
+
+    The top x% is the first ceil(n × x / 100) rows in score order (ties by
+    ban).  Each row is assigned the first step whose top contains it, steps
+    are counted, and running totals over the (at most 100) steps give the
+    cumulative rows and positives; every step appears even when empty."""
+    steps = 100 // step_pct
+    ranked = global_row_number(scored.select("ban", "score", "label"), [F.col("score").desc(), F.col("ban").asc()],
+                               name="_rn", total_as="_n")
+    first_step = (F.floor((F.col("_rn") - 1) * steps / F.col("_n")) + 1).cast("int")
+    per = ranked.groupBy(first_step.alias("_s")).agg(F.count(F.lit(1)).alias("_rows"),
+                                                     F.sum("label").alias("_pos"))
+    totals = scored.agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_p"))
+    grid = totals.select("_n", "_p", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("_s"))
+    w = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, 0)
+    cum = grid.join(per, "_s", "left").select(
+        "_s", "_n", "_p", F.sum(F.coalesce("_rows", F.lit(0))).over(w).alias("n_top"),
+        F.sum(F.coalesce("_pos", F.lit(0))).over(w).alias("positives"))
+    rate = F.when(F.col("n_top") > 0, F.col("positives") / F.col("n_top"))
+    overall = F.when(F.col("_p") > 0, F.col("_p") / F.col("_n"))
+    return cum.select((F.col("_s") * step_pct).cast("int").alias("pct"), F.col("n_top").cast("long").alias("n_top"),
+                      F.col("positives").cast("long").alias("positives"), rate.alias("cum_rate"),
+                      (rate / overall).alias("cum_lift"))
+
+
+def eval_cumulative_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative lift of the April 2024 churn scores in 5% steps."""
+    return cumulative_lift(_scored(spark, root))
