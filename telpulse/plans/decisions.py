@@ -1,4 +1,4 @@
-"""Published next-best-offer ranking and its validation.
+"""Published next-best-offer ranking, its validation and its dashboard counts.
 
 Each account's eligible offers are ordered by one adjusted rank:
 
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from telpulse.operators.sinks import guarded_publish
 from telpulse.plans.common import PRODUCT_MODELS, latest_scores
 from telpulse.plans.labels import seeded_hash
-from telpulse.plans.offers import (CATEGORY_OF_MODEL, assert_rules_pass, eligibility, eligibility_base, feedback,
-                                   renewal_base_of, score_weighting)
+from telpulse.plans.offers import (CATEGORY_OF_MODEL, assert_rules_pass, catalog_flatten, eligibility,
+                                   eligibility_base, feedback, renewal_base_of, score_weighting)
 from telpulse.session import scratch_path
 from telpulse.sources.tables import Tables
 
@@ -117,3 +117,26 @@ def ranking_checks(ranked: DataFrame, key: str = "ban") -> DataFrame:
 def offer_ranking_validation(spark: SparkSession, root: str) -> DataFrame:
     """Rank, publish and then check the published ranking."""
     return ranking_checks(offer_ranking(spark, root))
+
+
+def dashboard(ranked: DataFrame, base: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Ranked accounts per (offer, province, rank bucket, available channel)
+    and each cell's share of the offer's ranked accounts on that channel."""
+    bucket = F.when(F.col("ranking") == 1, "1").when(F.col("ranking") <= 3, "2-3").otherwise("4+")
+    channels = catalog.where(F.col("available")).select("ncid", "channel").distinct()
+    rows = (ranked.select("ban", "ncid", bucket.alias("rank_bucket"))
+            .join(base.select("ban", F.coalesce("province", F.lit("UNKNOWN")).alias("province")), "ban", "left")
+            .join(F.broadcast(channels), "ncid"))
+    per = rows.groupBy("ncid", "province", "rank_bucket", "channel").agg(F.count(F.lit(1)).alias("n_accounts"))
+    total = F.sum("n_accounts").over(Window.partitionBy("ncid", "channel"))
+    return per.select("ncid", "province", "rank_bucket", "channel", "n_accounts",
+                      (F.col("n_accounts") / total).alias("share"))
+
+
+def offer_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard counts of the current offer ranking."""
+    t = Tables(spark, root)
+    inputs = ranking_inputs(t)
+    ranked = rank_offers(*inputs)
+    base = eligibility_base(t.product_instances, t.billing_accounts)
+    return dashboard(ranked, base, catalog_flatten(t.offer_rules))

@@ -31,3 +31,20 @@ def test_checks_catch_a_broken_ranking(spark):
     assert got["rank_untied"] == (6, 1, False)
     assert got["offer_once"] == (6, 1, False)
     assert got["one_population"] == (6, 1, False)
+
+
+def test_dashboard_shares_add_up_per_offer_and_channel(spark, sf001):
+    from telpulse.plans.offers import catalog_flatten, eligibility_base
+    from telpulse.sources.tables import Tables
+    t = Tables(spark, sf001)
+    ranked = decisions.rank_offers(*decisions.ranking_inputs(t))
+    base = eligibility_base(t.product_instances, t.billing_accounts)
+    board = decisions.dashboard(ranked, base, catalog_flatten(t.offer_rules)).toPandas()
+    assert len(board) > 0
+    sums = board.groupby(["ncid", "channel"])["share"].sum()
+    assert ((sums - 1).abs() < 1e-9).all()
+    per_offer = ranked.groupBy("ncid").count().toPandas().set_index("ncid")["count"]
+    counted = board.groupby(["ncid", "channel"])["n_accounts"].sum()
+    for (ncid, _), n in counted.items():
+        assert n == per_offer[ncid]
+    assert set(board["rank_bucket"]) <= {"1", "2-3", "4+"}
