@@ -226,3 +226,31 @@ def campaign_product_mix(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return product_mix_by_arm(campaign_arms(t.campaign_contacts, t.product_instances), t.product_instances,
                               d("2024-05-01"))
+
+
+def sizing(ba: DataFrame, pi: DataFrame, calls: DataFrame, snap_dt: dt.date, call_start: dt.date,
+           call_end: dt.date, acct_type: str = "RES") -> DataFrame:
+    """Audience left after each filter: current accounts, of ``acct_type``,
+    active on ``snap_dt``, without a cancel or move call in the window."""
+    from telpulse.plans.calls import exclude_callers
+    from telpulse.plans.common import is_current_version
+    current = ba.where(is_current_version()).select("ban", trim_upper("acct_typ_cd").alias("_t"))
+    steps = [("current_accounts", current.select("ban").distinct())]
+    steps.append(("account_type", current.where(F.col("_t") == acct_type).select("ban").distinct()))
+    steps.append(("active", steps[-1][1].join(active_bans(pi, snap_dt), "ban", "left_semi")))
+    steps.append(("no_cancel_call", exclude_callers(steps[-1][1], calls, call_start, call_end)))
+    counts = None
+    for i, (name, df) in enumerate(steps, start=1):
+        c = df.agg(F.count(F.lit(1)).alias("n_accounts")).select(F.lit(i).alias("step"), F.lit(name).alias("step_name"),
+                                                                 "n_accounts")
+        counts = c if counts is None else counts.unionByName(c)
+    start = counts.where(F.col("step") == 1).select("n_accounts").scalar()
+    return counts.select("step", "step_name", "n_accounts",
+                         F.when(start > 0, F.col("n_accounts") / start).alias("share"))
+
+
+def campaign_sizing(spark: SparkSession, root: str) -> DataFrame:
+    """Residential audience for a May 2024 campaign, after April cancel calls."""
+    t = Tables(spark, root)
+    return sizing(t.billing_accounts, t.product_instances, t.call_sessions, d("2024-05-01"), d("2024-04-01"),
+                  d("2024-04-30"))
