@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telpulse.operators.ranking import average_rank, global_tiles
+from telpulse.operators.ranking import global_row_number, global_tiles, tile_of
 from telpulse.operators.sinks import merge_latest
 from telpulse.plans.common import (CHURN_MODEL, active_instances, complete_snapshot, d,
                                    is_current_version, latest_scores, newest, on_complete_snapshot)
@@ -21,10 +21,17 @@ def score_order():
 
 def deciles(scores: DataFrame) -> DataFrame:
     """Decile 1 for the highest scores (equal-count tiles by score, then ban)
-    and percentile = round-half-even of 100 × (1 − average ascending rank / n)."""
-    t = global_tiles(scores.select("ban", "score"), score_order(), 10, "decile")
-    r = average_rank(t, "score", "ban", "_avg", total_as="_n")
-    pct = F.bround(F.lit(100.0) * (F.lit(1.0) - F.col("_avg") / F.col("_n")), 0).cast("int")
+    and percentile = round-half-even of 100 × (1 − average ascending rank / n).
+
+    One global ordering serves both: tied scores occupy the same positions
+    in either direction, so their average ascending rank is n + 1 minus the
+    midpoint of their descending positions."""
+    ranked = global_row_number(scores.select("ban", "score"), score_order(), name="_rn", total_as="_n")
+    ranked = ranked.withColumn("decile", tile_of(F.col("_rn"), F.col("_n"), 10))
+    spans = ranked.groupBy("score").agg(((F.min("_rn") + F.max("_rn")) / 2.0).alias("_mid"))
+    r = ranked.join(spans, "score")
+    avg_asc = F.col("_n") + 1 - F.col("_mid")
+    pct = F.bround(F.lit(100.0) * (F.lit(1.0) - avg_asc / F.col("_n")), 0).cast("int")
     return r.select("ban", "score", "decile", pct.alias("percentile"))
 
 
