@@ -28,7 +28,7 @@ from telpulse.plans.common import PRODUCT_MODELS, latest_scores
 from telpulse.plans.labels import seeded_hash
 from telpulse.plans.offers import (CATEGORY_OF_MODEL, assert_rules_pass, catalog_flatten, eligibility,
                                    eligibility_base, feedback, renewal_base_of, score_weighting)
-from telpulse.session import scratch_path
+from telpulse.session import checkpointed, scratch_path
 from telpulse.sources.tables import Tables
 
 RANKING_COLUMNS = ("ban", "cust_id", "promo_seg", "ncid", "category", "subcategory", "rk", "ad_rank", "ranking")
@@ -64,8 +64,11 @@ def rank_offers(eligible: DataFrame, weighted: DataFrame, interest: DataFrame, r
     return ranked.select(*RANKING_COLUMNS)
 
 
-def ranking_inputs(t: Tables, as_of_end: dt.datetime = dt.datetime(2024, 7, 1)):
-    base = eligibility_base(t.product_instances, t.billing_accounts)
+def ranking_inputs(t: Tables, as_of_end: dt.datetime = dt.datetime(2024, 7, 1), base: DataFrame | None = None):
+    """Eligible offers, weighted model ranks, interest flags and the renewal
+    audience.  The eligibility base (one row per account) feeds both the
+    eligibility and the renewal audience, so it is checkpointed once."""
+    base = base if base is not None else checkpointed(eligibility_base(t.product_instances, t.billing_accounts))
     eligible = eligibility(base, t.offer_rules)
     weighted = score_weighting(latest_scores(t.propensity_scores, list(PRODUCT_MODELS)), t.offer_rules)
     interest = feedback(t.campaign_contacts, as_of_end)
@@ -136,7 +139,6 @@ def dashboard(ranked: DataFrame, base: DataFrame, catalog: DataFrame) -> DataFra
 def offer_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard counts of the current offer ranking."""
     t = Tables(spark, root)
-    inputs = ranking_inputs(t)
-    ranked = rank_offers(*inputs)
-    base = eligibility_base(t.product_instances, t.billing_accounts)
+    base = checkpointed(eligibility_base(t.product_instances, t.billing_accounts))
+    ranked = rank_offers(*ranking_inputs(t, base=base))
     return dashboard(ranked, base, catalog_flatten(t.offer_rules))
