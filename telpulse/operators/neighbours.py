@@ -1,15 +1,17 @@
 """Exact k-nearest-neighbour search without emitting pairs.
 
-Queries and corpus rows are hashed into ``blocks`` blocks.  Each query row
-is sent to every cell (its query block, any corpus block) and each corpus
-row to every cell (any query block, its corpus block), so a cell holds one
-query block and one corpus block.  ``applyInPandas`` computes that cell's
+Queries are hashed into ``q_blocks`` blocks and corpus rows into
+``c_blocks`` blocks.  Each query row is sent to every cell (its query
+block, any corpus block) and each corpus row to every cell (any query
+block, its corpus block), so a cell holds one query block and one corpus
+block.  ``applyInPandas`` computes that cell's
 distances with NumPy and keeps only each query's ``k`` best; a final
 grouped ``min_by``-style reduction per query keeps the global ``k``.
 
-Work is the full quadratic comparison, spread over ``blocks``² tasks whose
-memory is bounded by two blocks; the rows leaving the cells are at most
-query rows × blocks × k, never the pairs.  ``blocks_for`` sizes the block
+Work is the full quadratic comparison, spread over q_blocks × c_blocks
+tasks whose memory is bounded by two blocks; rows shuffled into cells are
+queries × c_blocks + corpus × q_blocks, and rows leaving the cells are at
+most queries × c_blocks × k, never the pairs.  ``blocks_for`` sizes the block
 count from the row counts so each block stays near ``block_rows`` rows.
 """
 
@@ -69,28 +71,30 @@ def _cell_search(k: int, metric: str, weights: np.ndarray, exclude_self: bool, d
 
 def knn(queries: DataFrame, corpus: DataFrame, id_col: str, features: Sequence[str], k: int,
         metric: str = "euclidean", weights: Sequence[float] | None = None, blocks: int = 1,
-        exclude_self: bool = True) -> DataFrame:
+        exclude_self: bool = True, corpus_blocks: int | None = None) -> DataFrame:
     """The ``k`` nearest corpus rows of each query row: (qid, cid, dist, rank).
 
     ``id_col`` must be a long id present in both frames; feature columns must
     be non-null numbers (impute first).  With ``exclude_self`` a row is never
-    its own neighbour.  Ties in distance go to the smaller corpus id."""
+    its own neighbour.  Ties in distance go to the smaller corpus id.
+    ``blocks`` splits the queries and ``corpus_blocks`` (default: the same)
+    the corpus."""
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
     dims = len(features)
     w = np.asarray(weights if weights is not None else [1.0] * dims, dtype=float)
     vec = F.array(*[F.col(f).cast("double") for f in features]).alias("_x")
-    b = F.lit(blocks)
+    qn, cn = blocks, corpus_blocks or blocks
 
-    def block_of(c):
-        return F.pmod(F.xxhash64(F.col(c)), b).cast("int")
+    def block_of(c, n):
+        return F.pmod(F.xxhash64(F.col(c)), F.lit(n)).cast("int")
 
     q = queries.select(F.col(id_col).cast("long").alias("_id"), vec)
     c = corpus.select(F.col(id_col).cast("long").alias("_id"), vec)
-    q_cells = q.select("*", F.lit(0).alias("_side"), block_of("_id").alias("_qb"),
-                       F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_cb"))
-    c_cells = c.select("*", F.lit(1).alias("_side"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_qb"),
-                       block_of("_id").alias("_cb"))
+    q_cells = q.select("*", F.lit(0).alias("_side"), block_of("_id", qn).alias("_qb"),
+                       F.explode(F.sequence(F.lit(0), F.lit(cn - 1))).alias("_cb"))
+    c_cells = c.select("*", F.lit(1).alias("_side"), F.explode(F.sequence(F.lit(0), F.lit(qn - 1))).alias("_qb"),
+                       block_of("_id", cn).alias("_cb"))
     cells = q_cells.unionByName(c_cells)
     local = cells.groupBy("_qb", "_cb").applyInPandas(
         _cell_search(k, metric, w, exclude_self, dims), "qid long, cid long, dist double")

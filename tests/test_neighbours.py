@@ -36,10 +36,13 @@ def brute(points, k, metric, weights=(1.0, 1.0)):
     return sorted(out)
 
 
-@pytest.mark.parametrize("metric,blocks", list(itertools.product(["euclidean", "manhattan", "cosine"], [1, 3])))
-def test_knn_matches_brute_force(spark, metric, blocks):
+@pytest.mark.parametrize("metric,blocks,corpus_blocks",
+                         [(m, b, c) for m, (b, c) in itertools.product(["euclidean", "manhattan", "cosine"],
+                                                                       [(1, None), (3, None), (2, 5)])])
+def test_knn_matches_brute_force(spark, metric, blocks, corpus_blocks):
     df = spark.createDataFrame(POINTS, "id long, x double, y double")
-    got = knn(df, df, "id", ["x", "y"], k=3, metric=metric, blocks=blocks, weights=[2.0, 1.0]).toPandas()
+    got = knn(df, df, "id", ["x", "y"], k=3, metric=metric, blocks=blocks, corpus_blocks=corpus_blocks,
+              weights=[2.0, 1.0]).toPandas()
     rows = sorted((int(r.qid), int(r.cid), round(float(r.dist), 9), int(r.rank)) for r in got.itertuples())
     assert rows == brute(POINTS, 3, metric, (2.0, 1.0))
 
