@@ -254,12 +254,18 @@ class TopShareCaptured(Evaluator):
 
 def model_leaderboard(spark: SparkSession, root: str, folds: int = 3) -> DataFrame:
     """Grid-searched boosted trees, random forest and logistic regression,
-    compared on the test split by recall then precision."""
+    compared on the test split by recall then precision.
+
+    Numeric features enter as sign(x) · log(1 + |x|): trees are unaffected
+    by this monotone map, and the linear model is no longer dominated by
+    the few very large accounts."""
     t = Tables(spark, root)
     spine = spine_of(t).where(F.col("split_type").isin("train", "test"))
     table = feature_table(spark, t, spine)
     numeric = _numeric_columns(table)
     table = _cast_numeric(table, numeric)
+    table = table.select(*[(F.signum(F.col(c)) * F.log1p(F.abs(F.col(c)))).alias(c) if c in numeric else F.col(c)
+                           for c in table.columns])
     stages, _ = _prep_stages(numeric, one_hot=True)
     prep = Pipeline(stages=stages).fit(table.where(F.col("split_type") == "train"))
     data = prep.transform(_class_weights(table.where(F.col("split_type") == "train")))
