@@ -85,3 +85,42 @@ def test_neighbour_vote_against_brute_force(spark):
         expected += [(b, o, -s, r + 1) for r, (s, o) in enumerate(shares[:2])]
     rows = sorted((int(r.ban), r.offer_code, round(r.share, 9), int(r.rank)) for r in got.itertuples())
     assert rows == sorted((b, o, round(s, 9), r) for b, o, s, r in expected)
+
+
+def _dist(a, b, metric):
+    if metric == "euclidean":
+        return float(np.sqrt(((a - b) ** 2).sum()))
+    if metric == "manhattan":
+        return float(np.abs(a - b).sum())
+    na, nb = np.linalg.norm(a), np.linalg.norm(b)
+    return 1.0 - (float(a @ b) / (na * nb) if na * nb else 0.0)
+
+
+def test_ensemble_vote_against_brute_force(spark):
+    # made-up accounts: features, and offers some of them accepted
+    prof = pd.DataFrame({"ban": range(1, 13), "f_z": [p[1] for p in POINTS], "g_z": [p[2] for p in POINTS]})
+    accepted = pd.DataFrame({"ban": [2, 3, 4, 5, 6, 6, 9, 10, 10, 11, 12],
+                             "offer_code": ["A", "A", "B", "A", "C", "A", "B", "A", "B", "D", "D"]})
+    corpus_ids = [2, 3, 4, 5, 6, 9, 10, 11, 12]
+    metrics, ks = ("euclidean", "manhattan", "cosine"), (2, 4)
+    got = lookalike.ensemble_vote(spark.createDataFrame(prof), spark.createDataFrame(prof[prof.ban.isin(corpus_ids)]),
+                                  spark.createDataFrame(accepted), ["f", "g"], metrics=metrics, ks=ks,
+                                  min_share=0.25, per_combo=2, n=2, block_rows=4).toPandas()
+    pts = {int(b): np.array([f, g]) for b, f, g in prof.itertuples(index=False)}
+    expected = []
+    for b in prof.ban:
+        own = set(accepted[accepted.ban == b].offer_code)
+        tally = {}
+        for m in metrics:
+            order = sorted((round(_dist(pts[b], pts[c_], m), 12), c_) for c_ in corpus_ids if c_ != b)
+            for k in ks:
+                nbrs = [c_ for _, c_ in order[:k]]
+                votes = accepted[accepted.ban.isin(nbrs)].drop_duplicates().groupby("offer_code").ban.nunique()
+                shares = sorted((-(v / len(nbrs)), o) for o, v in votes.items()
+                                if o not in own and v / len(nbrs) >= 0.25)
+                for _, o in shares[:2]:
+                    tally[o] = tally.get(o, 0) + 1
+        best = sorted(tally.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
+        expected += [(b, o, c, r + 1) for r, (o, c) in enumerate(best)]
+    rows = sorted((int(r.ban), r.offer_code, int(r.combos), int(r.rank)) for r in got.itertuples())
+    assert rows == sorted(expected)
