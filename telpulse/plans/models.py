@@ -275,7 +275,7 @@ def model_leaderboard(spark: SparkSession, root: str, folds: int = 3) -> DataFra
     lr = LogisticRegression(labelCol="label", weightCol="weight", maxIter=50, standardization=True)
     candidates = [("gbt", gbt, ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).build()),
                   ("random_forest", rf, ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).build()),
-                  ("logistic_regression", lr, ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.1]).build())]
+                  ("logistic_regression", lr, ParamGridBuilder().addGrid(lr.regParam, [0.3, 3.0]).build())]
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     rows = []
     for name, est, grid in candidates:

@@ -116,3 +116,35 @@ def next_product_holdout(spark: SparkSession, root: str) -> DataFrame:
     n = truth.count()
     return spark.createDataFrame([("model", n, model_hits), ("top_two_classes", n, base_hits)],
                                  "method string, n bigint, hits bigint").withColumn("top2_rate", F.col("hits") / F.col("n"))
+
+
+def fit_next_product_mlp(train: DataFrame, hidden: int = 8, iters: int = 40, seed: int = 7):
+    """Same encoders and imputer as the forest, then z-scored features into a
+    dense softmax network (one hidden layer) over the product classes.  The
+    network has no weight penalty, so it is kept small and stopped early."""
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.feature import StandardScaler
+    numeric = _numeric_columns(train)
+    stages, _ = _prep_stages(numeric, one_hot=True)
+    assembler = stages[-1]
+    assembler.setOutputCol("_raw")
+    label = StringIndexer(inputCol="product", outputCol="label", stringOrderType="alphabetAsc")
+    cast = _cast_numeric(train, numeric)
+    prep = Pipeline(stages=[label, *stages, StandardScaler(inputCol="_raw", outputCol="features", withMean=True,
+                                                           withStd=True)]).fit(cast)
+    labels = list(prep.stages[0].labels)
+    width = len(prep.transform(cast.limit(1)).first()["features"])
+    mlp = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", layers=[width, hidden, len(labels)],
+                                         maxIter=iters, seed=seed)
+    model = Pipeline(stages=[prep, mlp]).fit(cast)
+    return model, numeric, labels
+
+
+def next_product_mlp(spark: SparkSession, root: str, snap_dt: dt.date = SCORE_SNAPSHOT) -> DataFrame:
+    """Next-product probabilities from a dense softmax network, for accounts
+    active on ``snap_dt``."""
+    t = Tables(spark, root)
+    model, numeric, labels = fit_next_product_mlp(training_rows(t))
+    pop = (active_instances(t.product_instances).where(F.col("snap_dt") == F.lit(snap_dt)).select("ban").distinct()
+           .withColumn("ref_dt", F.add_months(F.lit(snap_dt), 1)))
+    return type_probabilities(model, numeric, labels, product_features(pop, t))

@@ -81,3 +81,10 @@ def test_next_product_probabilities(spark, sf001):
     assert (probs.groupby("ban").size() == 6).all()
     rates = {r["method"]: r["top2_rate"] for r in propensity.next_product_holdout(spark, sf001).collect()}
     assert rates["model"] >= rates["top_two_classes"]
+
+
+def test_next_product_network_probabilities(spark, sf001):
+    probs = propensity.next_product_mlp(spark, sf001).toPandas()
+    sums = probs.groupby("ban")["prob"].sum()
+    assert ((sums - 1).abs() < 1e-6).all() and probs["prob"].between(0, 1).all()
+    assert (probs.groupby("ban").size() == 6).all()
