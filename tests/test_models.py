@@ -88,3 +88,11 @@ def test_next_product_network_probabilities(spark, sf001):
     sums = probs.groupby("ban")["prob"].sum()
     assert ((sums - 1).abs() < 1e-6).all() and probs["prob"].between(0, 1).all()
     assert (probs.groupby("ban").size() == 6).all()
+
+
+def test_leaderboard_orders_candidates_that_beat_chance(spark, sf001):
+    board = models.model_leaderboard(spark, sf001).toPandas()
+    assert sorted(board["model"]) == ["gbt", "logistic_regression", "random_forest"]
+    assert (board["roc_auc"] >= 0.5).all()
+    keys = list(zip(board["recall"].fillna(-1), board["precision"].fillna(-1)))
+    assert keys == sorted(keys, reverse=True)
