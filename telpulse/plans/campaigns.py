@@ -6,11 +6,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telpulse.functions import contract_end_date, trim_upper
-from telpulse.plans.common import (active_bans, active_instances, campaign_arms, d, latest_bills,
+from telpulse.plans.common import (active_bans, active_instances, campaign_arms, complete_snapshot, d, latest_bills,
                                    latest_scores, CHURN_MODEL)
 from telpulse.sources.tables import Tables
 
@@ -254,3 +254,32 @@ def campaign_sizing(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return sizing(t.billing_accounts, t.product_instances, t.call_sessions, d("2024-05-01"), d("2024-04-01"),
                   d("2024-04-30"))
+
+
+def segment_response(arms: DataFrame, contacts: DataFrame, pi: DataFrame, camp_cd: str) -> DataFrame:
+    """Accounts and their share per (creative, arm, segment) after a campaign.
+
+    Treated accounts carry the cleaned creative of their first contact of
+    the campaign, control accounts 'NONE'.  The segment is the account's
+    monthly-charge band on the newest complete snapshot, or 'inactive' when
+    it holds no active product there.  Shares are within (creative, arm)."""
+    from telpulse.plans.segments import charge_band
+    first = (contacts.where(F.col("camp_cd") == camp_cd)
+             .groupBy("ban").agg(F.min(F.struct("contact_ts", "contact_id", trim_upper("creative_cd").alias("c")))
+                                 .alias("_f")))
+    snap = complete_snapshot(pi).select("snap_dt")
+    bands = (active_instances(pi).join(F.broadcast(snap), "snap_dt").groupBy("ban")
+             .agg(F.sum("mthly_chrg_amt").alias("_t")).select("ban", charge_band(F.col("_t")).alias("_band")))
+    rows = arms.join(first, "ban", "left").join(bands, "ban", "left").select(
+        F.when(F.col("arm") == "treatment", F.col("_f.c")).otherwise(F.lit("NONE")).alias("creative"), "arm",
+        F.coalesce("_band", F.lit("inactive")).alias("segment"))
+    per = rows.groupBy("creative", "arm", "segment").agg(F.count(F.lit(1)).alias("customers"))
+    share = F.col("customers") / F.sum("customers").over(Window.partitionBy("creative", "arm"))
+    return per.select("creative", "arm", "segment", "customers", share.alias("share"))
+
+
+def campaign_segment_response(spark: SparkSession, root: str) -> DataFrame:
+    """Charge-band shares of the CMP2405 arms per creative on the newest complete snapshot."""
+    t = Tables(spark, root)
+    return segment_response(campaign_arms(t.campaign_contacts, t.product_instances), t.campaign_contacts,
+                            t.product_instances, "CMP2405")
