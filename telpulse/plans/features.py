@@ -132,6 +132,22 @@ def assemble(spine: DataFrame, t: Tables, with_web: bool = False) -> DataFrame:
     return out.fillna(0, subset=zero).fillna("UNKNOWN", subset=list(CATEGORICAL))
 
 
+def align_features(df: DataFrame, required, keys=("ban", "ref_dt"), categorical=CATEGORICAL) -> DataFrame:
+    """Exactly ``keys`` plus the ``required`` feature columns, in that order:
+    missing numeric columns are added as 0, missing categorical ones as
+    'UNKNOWN', and columns the model never saw are dropped.  One select."""
+    have = set(df.columns)
+    cols = [F.col(k) for k in keys]
+    for c in required:
+        if c in have:
+            cols.append(F.col(c))
+        elif c in categorical:
+            cols.append(F.lit("UNKNOWN").alias(c))
+        else:
+            cols.append(F.lit(0.0).alias(c))
+    return df.select(*cols)
+
+
 def numeric_features(df: DataFrame, exclude=()) -> list[str]:
     """Numeric feature columns of an assembled table, in a fixed order."""
     skip = {"ban", "ref_dt", "cust_id", "label", "label_dt", "split_type", *exclude}

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from telpulse.operators.ranking import global_row_number, global_tiles
 from telpulse.operators.sinks import path_exists, replace_partition, write_table
 from telpulse.plans.common import active_instances, d, on_complete_snapshot
-from telpulse.plans.features import CATEGORICAL, assemble, numeric_features
+from telpulse.plans.features import CATEGORICAL, align_features, assemble, numeric_features
 from telpulse.plans.labels import persist_spine, spine_of
 from telpulse.session import checkpoint_root, scratch_path
 from telpulse.sources.tables import Tables
@@ -160,14 +160,16 @@ def ensure_model(spark: SparkSession, root: str) -> tuple[str, PipelineModel, li
 def churn_batch_scoring(spark: SparkSession, root: str, score_table: str | None = None,
                         score_date: dt.date = d("2024-06-01")) -> DataFrame:
     """Score every active account of the newest complete snapshot with the
-    newest saved model and replace the score date's partition."""
+    newest saved model and replace the score date's partition.  Features
+    are aligned to the model's saved feature list before scoring."""
     t = Tables(spark, root)
-    model_id, model, _ = ensure_model(spark, root)
+    model_id, model, names = ensure_model(spark, root)
     pop = (active_instances(on_complete_snapshot(t.product_instances)).select("ban").distinct()
            .withColumn("ref_dt", F.lit(score_date)).withColumn("split_type", F.lit("score"))
            .withColumn("label", F.lit(None).cast("int")).withColumn("label_dt", F.lit(None).cast("date"))
            .withColumn("cust_id", F.lit(None).cast("long")))
-    feats = assemble(pop, t)
+    required = [n for n in names if not n.endswith("_idx")] + list(CATEGORICAL)
+    feats = align_features(assemble(pop, t), required)
     scored = score(model, feats).select("ban", "score")
     ranked = global_tiles(scored, [F.col("score").desc(), F.col("ban").asc()], 10, "decile")
     out = ranked.select(F.col("ban").cast("string").alias("ban"), F.lit(score_date.isoformat()).alias("score_date"),
