@@ -36,3 +36,10 @@ def parse_validity_ts(c) -> Column:
     long_form = F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))
     short_form = F.try_to_timestamp(F.initcap(F.lower(s)), F.lit("dd-MMM-yy"))
     return F.coalesce(long_form, short_form).cast("timestamp_ntz")
+
+
+def business_date(c, zone: str = "America/Toronto", lag_days: int = 0) -> Column:
+    """Calendar date of a UTC timestamp in ``zone``, moved back ``lag_days``
+    days: the as-of date a daily run in that zone works on."""
+    local = F.from_utc_timestamp(F.col(c).cast("timestamp") if isinstance(c, str) else c.cast("timestamp"), zone)
+    return F.date_sub(F.to_date(local), lag_days)
