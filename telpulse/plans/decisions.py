@@ -142,3 +142,33 @@ def offer_dashboard(spark: SparkSession, root: str) -> DataFrame:
     base = checkpointed(eligibility_base(t.product_instances, t.billing_accounts))
     ranked = rank_offers(*ranking_inputs(t, base=base))
     return dashboard(ranked, base, catalog_flatten(t.offer_rules))
+
+
+def check_suite(*results: DataFrame) -> DataFrame:
+    """Stack (check_name, n_failed) results and add an ``all_checks`` row
+    that passes only when every check passed."""
+    rows = None
+    for r in results:
+        part = r.select("check_name", F.col("n_failed").cast("long").alias("n_failed"))
+        rows = part if rows is None else rows.unionByName(part)
+    overall = rows.agg(F.lit("all_checks").alias("check_name"),
+                       F.sum(F.when(F.col("n_failed") > 0, 1).otherwise(0)).cast("long").alias("n_failed"))
+    out = rows.unionByName(overall)
+    return out.select("check_name", "n_failed", (F.col("n_failed") == 0).alias("passed"))
+
+
+def offer_publication_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Checks run before an offer publication goes out: rule-sheet
+    violations by kind, the published ranking's integrity, and a non-empty
+    eligibility."""
+    from telpulse.plans.offers import rules_check
+    t = Tables(spark, root)
+    kinds = ["duplicate_ncid", "bad_validity"]
+    found = rules_check(t.offer_rules).groupBy("check_name").agg(F.count(F.lit(1)).alias("_n"))
+    sheet = (spark.createDataFrame([(k,) for k in kinds], "check_name string").join(found, "check_name", "left")
+             .select("check_name", F.coalesce("_n", F.lit(0)).alias("n_failed")))
+    ranked = offer_ranking(spark, root)
+    integrity = ranking_checks(ranked).select("check_name", "n_failed")
+    nonempty = ranked.agg(F.lit("ranking_not_empty").alias("check_name"),
+                          F.when(F.count(F.lit(1)) > 0, 0).otherwise(1).alias("n_failed"))
+    return check_suite(sheet, integrity, nonempty)

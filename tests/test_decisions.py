@@ -48,3 +48,18 @@ def test_dashboard_shares_add_up_per_offer_and_channel(spark, sf001):
     for (ncid, _), n in counted.items():
         assert n == per_offer[ncid]
     assert set(board["rank_bucket"]) <= {"1", "2-3", "4+"}
+
+
+def test_check_suite_fails_when_any_check_fails(spark):
+    # made-up check results
+    a = spark.createDataFrame([("x", 0), ("y", 2)], "check_name string, n_failed long")
+    b = spark.createDataFrame([("z", 0)], "check_name string, n_failed long")
+    got = {r["check_name"]: (r["n_failed"], r["passed"]) for r in decisions.check_suite(a, b).collect()}
+    assert got == {"x": (0, True), "y": (2, False), "z": (0, True), "all_checks": (1, False)}
+
+
+def test_publication_checks_report_the_sheet(spark, sf001):
+    got = {r["check_name"]: r["passed"] for r in decisions.offer_publication_checks(spark, sf001).collect()}
+    assert got["rank_gapless"] and got["rank_untied"] and got["offer_once"] and got["ranking_not_empty"]
+    # the newest rule load repeats one offer code
+    assert got["duplicate_ncid"] is False and got["all_checks"] is False
