@@ -49,25 +49,29 @@ def url_taxonomy_flags(spark: SparkSession, root: str) -> DataFrame:
 def trailing_counts(spine: DataFrame, hits: DataFrame, windows=(7, 30, 90)) -> DataFrame:
     """Hits, distinct pages and distinct visitors in trailing windows before ref_dt.
 
-    One join on the widest window.  Each hit gets the narrowest window that
-    holds it; a page (or visitor) counts in window W when its most recent hit
-    does, so distinct counts become two grouped sums instead of one distinct
+    Window bounds fall on midnight, so hits are first counted per (account,
+    day, page, visitor); only those rows meet the spine, in one join on the
+    widest window.  Each row gets the narrowest window that holds it; a page
+    (or visitor) counts in window W when its most recent day does, so
+    distinct counts become two grouped sums instead of one distinct
     aggregate per window."""
     widest = max(windows)
     h = (logged_in(hits, ["event_ts", "page_url", "visitor_uuid"])
-         .select(F.col("ban").alias("_b"), "event_ts", url_page("page_url").alias("_page"), "visitor_uuid"))
+         .groupBy(F.col("ban").alias("_b"), F.to_date("event_ts").alias("_day"), url_page("page_url").alias("_page"),
+                  "visitor_uuid")
+         .agg(F.count(F.lit(1)).alias("_hits")))
     s = spine.select("ban", "ref_dt")
-    ref_ts = F.col("ref_dt").cast("timestamp_ntz")
-    cond = ((F.col("ban") == F.col("_b")) & (F.col("event_ts") < ref_ts) &
-            (F.col("event_ts") >= F.date_sub("ref_dt", widest).cast("timestamp_ntz")))
+    cond = ((F.col("ban") == F.col("_b")) & (F.col("_day") < F.col("ref_dt")) &
+            (F.col("_day") >= F.date_sub("ref_dt", widest)))
     j = s.join(h, cond)
     cls = None
     for w in sorted(windows, reverse=True):
-        inside = F.col("event_ts") >= F.date_sub("ref_dt", w).cast("timestamp_ntz")
+        inside = F.col("_day") >= F.date_sub("ref_dt", w)
         cls = F.lit(w) if cls is None else F.when(inside, F.lit(w)).otherwise(cls)
     j = j.withColumn("_w", cls)
     hits_agg = j.groupBy("ban", "ref_dt").agg(
-        *[F.sum(F.when(F.col("_w") <= w, 1).otherwise(0)).cast("long").alias(f"hits_{w}") for w in windows])
+        *[F.sum(F.when(F.col("_w") <= w, F.col("_hits")).otherwise(0)).cast("long").alias(f"hits_{w}")
+          for w in windows])
 
     def distinct_in_windows(col, prefix):
         per = j.groupBy("ban", "ref_dt", col).agg(F.min("_w").alias("_m"))
