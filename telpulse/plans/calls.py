@@ -14,9 +14,20 @@ from telpulse.plans.common import active_bans, active_spine, d
 from telpulse.sources.tables import Tables
 
 
+SESSION_COLUMNS = ("sess_id", "ban", "part_dt", "start_ts", "durtn_kv", "emp_id_cnt", "escaln_cnt", "call_rsn_txt")
+
+
+def unique_sessions(calls: DataFrame) -> DataFrame:
+    """Distinct session rows over every column but the free-text agent note.
+
+    Redelivered sessions are copies; projecting before the distinct keeps
+    notes of up to thousands of characters out of the shuffle."""
+    return calls.select(*SESSION_COLUMNS).distinct()
+
+
 def parse_durations(calls: DataFrame) -> DataFrame:
     """Talk, hold and wrap seconds of each distinct session row."""
-    c = calls.distinct()
+    c = unique_sessions(calls)
     return c.select("sess_id", "ban", "part_dt",
                     kv_long_or_zero("durtn_kv", "talk_sec").alias("talk_sec"),
                     kv_long_or_zero("durtn_kv", "hold_sec").alias("hold_sec"),
@@ -32,7 +43,7 @@ def call_duration_parse(spark: SparkSession, root: str) -> DataFrame:
 def call_stats(spine: DataFrame, calls: DataFrame, days: int = 180) -> DataFrame:
     """Sessions, talk and hold statistics, agents and escalations in the
     ``days`` days before each ref_dt (the reference day excluded)."""
-    c = (calls.where(F.col("ban").isNotNull()).distinct()
+    c = (unique_sessions(calls.where(F.col("ban").isNotNull()))
          .select(F.col("ban").alias("_b"), "part_dt", "sess_id", "emp_id_cnt", "escaln_cnt",
                  kv_double("durtn_kv", "talk_sec").alias("_talk"), kv_double("durtn_kv", "hold_sec").alias("_hold")))
     s = spine.select("ban", "ref_dt")
@@ -64,7 +75,7 @@ def call_lookback_features(spark: SparkSession, root: str) -> DataFrame:
 
 def reason_counts(calls: DataFrame) -> DataFrame:
     """Frequency and share of each normalised call reason."""
-    c = calls.distinct().select(F.coalesce(normalize_text("call_rsn_txt"), F.lit("unknown")).alias("reason"))
+    c = unique_sessions(calls).select(F.coalesce(normalize_text("call_rsn_txt"), F.lit("unknown")).alias("reason"))
     per = c.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
     total = c.agg(F.count(F.lit(1)).alias("_t"))
     return per.select("reason", "n", (F.col("n") / total.scalar()).alias("share"))
