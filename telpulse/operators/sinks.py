@@ -76,13 +76,19 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     _delete_own(spark, staging)
 
 
-def guarded_publish(spark: SparkSession, df: DataFrame, staging: str, target: str, min_rows: int) -> int:
-    """Stage ``df``; publish it to ``target`` only when it has more than
-    ``min_rows`` rows.  Returns the staged row count."""
-    df.write.mode("overwrite").parquet(staging)
-    n = spark.read.parquet(staging).count()
-    if n > min_rows:
-        spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+def guarded_publish(spark: SparkSession, df: DataFrame, target: str, min_rows: int) -> int:
+    """Stage ``df`` in a new folder beside ``target``; publish it to
+    ``target`` only when it has more than ``min_rows`` rows.  The staging
+    folder, made in this call, is removed afterwards.  Returns the staged
+    row count (read from Parquet footers)."""
+    staging = f"{target.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(staging)
+    try:
+        n = spark.read.parquet(staging).count()
+        if n > min_rows:
+            spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+    finally:
+        _delete_own(spark, staging)
     return n
 
 

@@ -84,7 +84,7 @@ def offer_ranking(spark: SparkSession, root: str, target: str | None = None, min
     assert_rules_pass(t.offer_rules)
     ranked = rank_offers(*ranking_inputs(t))
     target = target or scratch_path(spark, "offer_ranking")
-    n = guarded_publish(spark, ranked, target + "_staging", target, min_rows)
+    n = guarded_publish(spark, ranked, target, min_rows)
     if n <= min_rows:
         raise RuntimeError(f"ranking has {n} rows, not above the floor {min_rows}; not published")
     return spark.read.parquet(target)
