@@ -140,12 +140,17 @@ def pre_post(arms: DataFrame, pi: DataFrame, bills: DataFrame, deacts: DataFrame
            .join(arms, "ban").groupBy("arm", "period")
            .agg(F.countDistinct("ban").alias("_act"),
                 F.countDistinct("ban", "prod_instnc_id").alias("_inst")))
-    dv = deacts.where(F.col("vol") == 1).select("ban", "deact_dt")
-    churn = (dv.join(F.broadcast(per_df), (F.col("deact_dt") >= F.date_sub("at", 30)) & (F.col("deact_dt") < F.col("at")))
-             .join(arms, "ban").groupBy("arm", "period").agg(F.countDistinct("ban").alias("churned")))
-    b = latest_bills(bills).select("ban", "bill_dt", "tot_inv_amt")
-    rev = (b.join(F.broadcast(per_df), (F.col("bill_dt") >= F.date_sub("at", 30)) & (F.col("bill_dt") < F.col("at")))
-           .join(arms, "ban").groupBy("arm", "period").agg(F.sum("tot_inv_amt").alias("_rev")))
+    def in_windows(day: str):
+        """The periods whose 30 days before their date contain ``day``, one
+        row each: a generator over the (few) periods instead of a range join."""
+        windows = F.array(*[F.struct(F.lit(k).alias("period"), F.lit(v).alias("at")) for k, v in periods.items()])
+        hits = F.filter(windows, lambda p: (F.col(day) >= F.date_sub(p["at"], 30)) & (F.col(day) < p["at"]))
+        return F.explode(hits).alias("_p")
+
+    dv = deacts.where(F.col("vol") == 1).select("ban", in_windows("deact_dt")).select("ban", "_p.period")
+    churn = dv.join(arms, "ban").groupBy("arm", "period").agg(F.countDistinct("ban").alias("churned"))
+    b = latest_bills(bills).select("ban", "tot_inv_amt", in_windows("bill_dt")).select("ban", "tot_inv_amt", "_p.period")
+    rev = b.join(arms, "ban").groupBy("arm", "period").agg(F.sum("tot_inv_amt").alias("_rev"))
     base = sizes.select("*", F.explode(F.array(*[F.lit(k) for k in periods])).alias("period"))
     out = (base.join(act, ["arm", "period"], "left").join(churn, ["arm", "period"], "left")
            .join(rev, ["arm", "period"], "left"))
