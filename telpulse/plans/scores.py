@@ -4,10 +4,11 @@ completeness."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telpulse.operators.ranking import global_row_number, global_tiles, tile_of
+from telpulse.operators.dedup import latest_per_key
+from telpulse.operators.ranking import global_row_number, global_tiles, grouped_tiles, tile_of
 from telpulse.operators.sinks import merge_latest
 from telpulse.plans.common import (CHURN_MODEL, active_instances, complete_snapshot, d,
                                    is_current_version, latest_scores, newest, on_complete_snapshot)
@@ -105,3 +106,26 @@ def score_upsert(spark: SparkSession, root: str) -> DataFrame:
         upsert_scores(spark, target, ps.where(F.col("score_dt") == F.lit(day)))
     out = spark.read.parquet(target)
     return out.select("ban", F.col("score_dt").cast("date").alias("score_dt"), "model_id", "score", "run_ts")
+
+
+def decile_migration(ps: DataFrame, model_id: str = CHURN_MODEL) -> DataFrame:
+    """Accounts moving from each score decile on one score date to each
+    decile on the next score date (accounts scored on both).
+
+    Deciles are cut per score date (score descending, ties by ban) with the
+    grouped global ordering, so no date's scores land in one task."""
+    s = ps.where(F.col("model_id") == model_id).select("ban", "model_id", "score_dt", "run_ts", "score")
+    best = latest_per_key(s, ["ban", "model_id", "score_dt"], ["run_ts", "score"]).where(F.col("score").isNotNull())
+    tiles = grouped_tiles(best.select("ban", "score_dt", "score"), "score_dt", score_order(), 10, "decile")
+    dates = best.select("score_dt").distinct()
+    nxt = dates.withColumn("_next", F.lead("score_dt").over(Window.orderBy("score_dt"))).where(F.col("_next").isNotNull())
+    a = tiles.join(F.broadcast(nxt), "score_dt").select("ban", F.col("score_dt").alias("from_dt"),
+                                                       F.col("_next").alias("to_dt"), F.col("decile").alias("from_decile"))
+    b = tiles.select("ban", F.col("score_dt").alias("to_dt"), F.col("decile").alias("to_decile"))
+    return (a.join(b, ["ban", "to_dt"]).groupBy("from_dt", "to_dt", "from_decile", "to_decile")
+            .agg(F.count(F.lit(1)).alias("n_accounts")))
+
+
+def score_decile_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Churn-score decile migration between consecutive score dates."""
+    return decile_migration(Tables(spark, root).propensity_scores)
