@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telpulse.functions import trim_upper
@@ -119,3 +119,26 @@ def charge_type_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Monthly debit/credit/discount pivot of bill charges per account."""
     t = Tables(spark, root)
     return charge_pivot(t.bill_charges, t.bill_documents)
+
+
+def recent_billed_months(bills: DataFrame, as_of: dt.date, n: int = 5, min_months: int = 2) -> DataFrame:
+    """The ``n`` most recent billed months before the as-of month as
+    columns (bill_1 the latest; months without a bill are skipped, not
+    zero-filled), their count, and their mean when at least ``min_months``.
+
+    Bills are first summed per (ban, month), so the window that orders an
+    account's months holds at most one row per calendar month however many
+    bills the account has."""
+    m = monthly_billed(bills).where(F.col("month") < F.trunc(F.lit(as_of), "month"))
+    w = Window.partitionBy("ban").orderBy(F.col("month").desc())
+    r = m.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    agg = r.groupBy("ban").agg(*[F.max(F.when(F.col("_rn") == i, F.col("subtotal"))).alias(f"bill_{i}")
+                                 for i in range(1, n + 1)],
+                               F.count(F.lit(1)).alias("n_months"), F.avg("subtotal").alias("_mean"))
+    return agg.select("ban", *[f"bill_{i}" for i in range(1, n + 1)], "n_months",
+                      F.when(F.col("n_months") >= min_months, F.col("_mean")).alias("recent_mean"))
+
+
+def recent_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Last five billed months before 2024-06-01 per account."""
+    return recent_billed_months(Tables(spark, root).bill_documents, d("2024-06-01"))
