@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telpulse.functions import code_or_unknown, contract_end_date, trim_upper
+from telpulse.functions import code_or_unknown, contract_end_date
 from telpulse.plans.billing import billing_stats, charge_pivot
 from telpulse.plans.calls import call_stats
 from telpulse.plans.common import PRODUCT_TYPES, active_instances, version_asof

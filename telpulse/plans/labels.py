@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telpulse.operators.ranking import global_cumsum, grouped_row_number
-from telpulse.operators.sinks import write_table
 from telpulse.plans.common import active_instances, d, version_asof
 from telpulse.session import scratch_path
 from telpulse.sources.tables import Tables
