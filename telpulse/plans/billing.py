@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telpulse.functions import trim_upper
+from telpulse.functions import code, trim_upper
 from telpulse.operators.dedup import latest_per_key
-from telpulse.plans.common import active_spine, d, latest_bills
+from telpulse.plans.common import PRODUCT_TYPES, active_spine, d, latest_bills
 from telpulse.sources.tables import Tables
 
 
@@ -142,3 +142,31 @@ def recent_billed_months(bills: DataFrame, as_of: dt.date, n: int = 5, min_month
 def recent_bills(spark: SparkSession, root: str) -> DataFrame:
     """Last five billed months before 2024-06-01 per account."""
     return recent_billed_months(Tables(spark, root).bill_documents, d("2024-06-01"))
+
+
+def product_revenue(spine: DataFrame, charges: DataFrame, bills: DataFrame, months: int = 12) -> DataFrame:
+    """Per spine row and product type, the average monthly net charge over
+    the billed months present in the ``months`` whole months before ref_dt
+    (latest reissue of each bill; null when the product had no charge).
+
+    Lines are summed per (bill, product) and then per (ban, month, product)
+    before they meet the spine, so the lookback join carries at most one row
+    per account, month and product."""
+    per_doc = charges.groupBy("bill_doc_id", code("srvc_resrc_typ_cd").alias("product")).agg(
+        F.sum("net_chrg_amt").alias("_amt"))
+    b = latest_bills(bills).select("bill_doc_id", F.col("ban").alias("_b"), F.trunc("bill_dt", "month").alias("month"))
+    monthly = (per_doc.join(b, "bill_doc_id").groupBy("_b", "month", "product")
+               .agg(F.sum("_amt").cast("double").alias("_m")))
+    ref_month = F.trunc("ref_dt", "month")
+    keys = spine.select("ban", "ref_dt")
+    j = keys.join(monthly, (F.col("ban") == F.col("_b")) & (F.col("month") < ref_month) &
+                  (F.col("month") >= F.add_months(ref_month, -months)))
+    agg = j.groupBy("ban", "ref_dt").agg(*[F.avg(F.when(F.col("product") == p, F.col("_m"))).alias(f"rev_{p.lower()}")
+                                          for p in PRODUCT_TYPES])
+    return keys.join(agg, ["ban", "ref_dt"], "left")
+
+
+def product_revenue_average(spark: SparkSession, root: str) -> DataFrame:
+    """Average monthly revenue per product type over the prior twelve months, per active account-month."""
+    t = Tables(spark, root)
+    return product_revenue(active_spine(t.product_instances), t.bill_charges, t.bill_documents)
