@@ -59,8 +59,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     at least ``percent`` / 100.
 
     Returns one row per input row: ``row_key``, the id, ``n_shingles``,
-    ``component_id`` (smallest id reachable) and ``kept`` (whether the row has
-    that id).  Null texts count as empty; documents without words link with
+    ``component_id`` (smallest id reachable), ``kept`` (whether the row has
+    that id) and ``component`` (a key of the group, also where ids are null).
+    Null texts count as empty; documents without words link with
     nothing.  Rows with equal sets are one class from the start.
 
     Every class is posted under its coordinate values.  A linked pair shares
@@ -153,7 +154,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = rows.join(sized(checkpointed(firsts.drop("n"))), "component", "left")
     first = F.when(F.col("n_shingles") > 0, F.coalesce("first", "id")).otherwise(F.col("id"))
     return rows.select("row_key", F.col("id").alias(id_col), "n_shingles", first.alias("component_id"),
-                       F.col("id").eqNullSafe(first).alias("kept"))
+                       F.col("id").eqNullSafe(first).alias("kept"), "component")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
