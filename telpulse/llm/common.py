@@ -63,6 +63,7 @@ def map_documents(docs: DataFrame, columns: list[Column], schema: str,
                 held, weight = [], 0
         if held:
             yield _batch(held, arrow)
+        pa.default_memory_pool().release_unused()  # the worker lives on with other tasks
 
     return docs.select(*columns).mapInArrow(run, out)
 

@@ -88,16 +88,16 @@ def learn_rules(labelled: DataFrame, label: str = "quality", fold: str = "fold",
     """Sequential covering over statistics of all labelled rows.
 
     Each feature is cut at quantiles of the good and of the bad rows, and the
-    rows are counted by cell, so the driver sees at most a few thousand counts
-    however many rows there are.  A rule grows by the condition with the best
+    rows are counted by cell, so the driver sees counts whose number the cuts
+    bound (12 steps in each of 5 features), however many rows there are.  A rule grows by the condition with the best
     information gain on two thirds of the rows (``fold`` > 0), loses conditions
     that don't help on the rest, and stays if enough of what it rejects there
     is bad.  Its rows are then taken out, and the next one is learned."""
-    at = {1: [0.001, 0.01, 0.99, 0.999], 0: [0.3, 0.6, 0.8, 0.9, 0.95]}
+    at = {1: [0.001, 0.01, 0.99, 0.999], 0: [0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]}
     edges = labelled.groupBy(label).agg(*[F.percentile_approx(c, at[1] + at[0], 10_000).alias(n) for n, c in FEATURES.items()]).collect()
     cuts: dict[str, list[float]] = {n: [] for n in FEATURES}
     for row in edges:
-        pick = slice(0, 4) if row[label] == 1 else slice(4, 9)
+        pick = slice(0, 4) if row[label] == 1 else slice(4, 11)
         for n in FEATURES:
             cuts[n] += row[n][pick]
     cuts = {n: sorted(set(c)) for n, c in cuts.items()}

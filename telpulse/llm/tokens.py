@@ -23,7 +23,7 @@ class WordTokenizer:
     gaps are encoded in one go.  The names of special tokens are ordinary text.
     At most ``remembered`` words are held."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True

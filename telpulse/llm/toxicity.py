@@ -38,7 +38,7 @@ class _Memo(dict):
         self.make = make
 
     def __missing__(self, word: str):
-        if len(self) > 400_000:
+        if len(self) > 150_000:
             self.clear()
         self[word] = out = self.make(word)
         return out
@@ -83,7 +83,7 @@ def learn_weights(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
         memo = _Memo(word_terms)
         for (text,) in rows:
             found.update({t for w in set((text or "").lower().split()) for t in memo[w]})
-            if len(found) > 1_000_000:
+            if len(found) > 200_000:
                 yield from found.items()
                 found.clear()
         yield from found.items()
