@@ -36,3 +36,11 @@ def lookback_filter(ref_col: str, fact_col: str, days: int, include_ref: bool =
     if include_ref:
         return (F.col(fact_col) >= lo) & (F.col(fact_col) <= ref)
     return (F.col(fact_col) >= lo) & (F.col(fact_col) < ref)
+
+
+def sized(df: DataFrame, most: int = 200_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most`` rows.
+
+    Larger tables are left to a shuffled join.  ``df`` is counted, so pass a
+    checkpointed or cheap frame of a few narrow columns."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df

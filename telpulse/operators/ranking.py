@@ -2,9 +2,11 @@
 
 A window with no ``partitionBy`` moves every row to one task.  Here the rows
 are range-partitioned on the full sort key (which must be a total order, so
-heavy ties are split by the tiebreaker), sorted within partitions, numbered
-locally with ``monotonically_increasing_id`` and shifted by the row counts of
-the earlier partitions.  The offsets table has one row per partition, so
+heavy ties are split by the tiebreaker), sorted within partitions and
+checkpointed.  Spark samples the data to choose the ranges, and may choose
+others if the plan runs again; the stored copy keeps rows and counts in step.
+Rows are then numbered locally with ``monotonically_increasing_id`` and
+shifted by the row counts of the earlier partitions.  The offsets table has one row per partition, so
 broadcasting it is bounded by the partition count, not the data.
 """
 
@@ -15,6 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telpulse.operators.joins import sized
+from telpulse.session import checkpointed
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -30,7 +35,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rn",
     ``total_as`` also adds the total row count.
     """
     n = _partitions(df, partitions)
-    s = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    s = (checkpointed(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
          .withColumn("_pid", F.spark_partition_id())
          .withColumn("_mid", F.monotonically_increasing_id()))
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -76,7 +81,7 @@ def grouped_tiles(df: DataFrame, group: str, order: Sequence[Column], q: int, na
     """
     ranked = global_row_number(df, [F.col(group).asc_nulls_first(), *order], name="_rn")
     bounds = ranked.groupBy(group).agg(F.min("_rn").alias("_first"), F.count(F.lit(1)).alias("_gn"))
-    out = ranked.join(bounds, group).withColumn(
+    out = ranked.join(sized(bounds), group).withColumn(
         name, tile_of(F.col("_rn") - F.col("_first") + 1, F.col("_gn"), q))
     return out.drop("_rn", "_first", "_gn")
 
@@ -103,7 +108,7 @@ def grouped_row_number(df: DataFrame, group: str, order: Sequence[Column], name:
     each whole group in one task."""
     ranked = global_row_number(df, [F.col(group).asc_nulls_first(), *order], name="_grn")
     bounds = ranked.groupBy(group).agg(F.min("_grn").alias("_first"), F.count(F.lit(1)).alias("_gsize"))
-    out = ranked.join(bounds, group, "left").withColumn(name, F.col("_grn") - F.col("_first") + 1)
+    out = ranked.join(sized(bounds), group, "left").withColumn(name, F.col("_grn") - F.col("_first") + 1)
     if size_as:
         out = out.withColumnRenamed("_gsize", size_as)
     return out.drop("_grn", "_first", "_gsize")
@@ -116,7 +121,7 @@ def global_cumsum(df: DataFrame, order: Sequence[Column], value: str, name: str,
     Range partitions are summed locally (a window per partition id, so each
     range stays in one task) and shifted by the totals of earlier ranges."""
     n = _partitions(df, partitions)
-    s = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    s = checkpointed(df.repartitionByRange(n, *order)).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = s.withColumn("_loc", F.sum(value).over(w))
     totals = s.groupBy("_pid").agg(F.sum(value).alias("_tot"))

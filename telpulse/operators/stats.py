@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telpulse.operators.ranking import global_row_number
+from telpulse.operators.joins import sized
+from telpulse.operators.ranking import global_cumsum
+from telpulse.session import checkpointed
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
@@ -15,27 +17,19 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
 
     The value at probability p sits at 0-based position p × (n − 1) of the
     ascending values; between two order statistics it is interpolated.
-    Rows are range-sorted once; only the two order statistics around each
-    position are joined back, so no group is collected into one task.
+    Rows are counted per distinct value first, so a value that very many rows
+    share is one row of the running total that finds the positions.
     Returns (group, prob, value, n).
     """
-    vals = df.select(F.col(group), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = global_row_number(vals, [F.col(group).asc_nulls_first(), F.col("_v").asc()], name="_rn")
-    bounds = ranked.groupBy(group).agg(F.min("_rn").alias("_first"), F.count(F.lit(1)).alias("n"))
+    vals = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counts = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = checkpointed(global_cumsum(counts, [F.col("_g").asc_nulls_first(), F.col("_v").asc()], "_c", "_cum"))
+    bounds = ranked.groupBy(F.col("_g").alias(group)).agg(F.min(F.col("_cum") - F.col("_c")).alias("_before"), F.sum("_c").alias("n"))
     targets = (bounds.select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob"))
-               .withColumn("_pos", F.col("prob") * (F.col("n") - 1))
-               .withColumn("_lo", F.floor("_pos").cast("long"))
-               .withColumn("_hi", F.ceil("_pos").cast("long"))
-               .withColumn("_frac", F.col("_pos") - F.col("_lo")))
-    picks = targets.select(group, "prob", "n", "_frac",
-                           F.explode(F.array(
-                               F.struct(F.lit(0).alias("side"), (F.col("_first") + F.col("_lo")).alias("_rn")),
-                               F.struct(F.lit(1).alias("side"), (F.col("_first") + F.col("_hi")).alias("_rn")),
-                           )).alias("_t")).select(group, "prob", "n", "_frac", "_t.side", "_t._rn")
-    got = picks.join(ranked.select("_rn", "_v"), "_rn")
-    out = got.groupBy(group, "prob", "n", "_frac").agg(
-        F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("_lo_v"),
-        F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_hi_v"))
-    return out.select(group, "prob",
-                      (F.col("_lo_v") + F.col("_frac") * (F.col("_hi_v") - F.col("_lo_v"))).alias("value"),
-                      "n")
+               .withColumn("_pos", F.col("prob") * (F.col("n") - 1)))
+    at = F.col("_cum") - F.col("_before")
+    got = (ranked.join(sized(targets), F.col("_g").eqNullSafe(F.col(group))).groupBy(group, "prob", "n", "_pos")
+           .agg(F.min(F.when(at > F.floor("_pos"), F.col("_v"))).alias("_lo"),
+                F.min(F.when(at > F.ceil("_pos"), F.col("_v"))).alias("_hi")))
+    part = F.col("_pos") - F.floor("_pos")
+    return got.select(group, "prob", (F.col("_lo") + part * (F.col("_hi") - F.col("_lo"))).alias("value"), "n")

@@ -27,7 +27,7 @@ def seeded_hash(*cols, seed: int = SEED) -> Column:
 def label_spine(pi: DataFrame, deacts: DataFrame, ba: DataFrame, start: dt.date = SPINE_START,
                 end: dt.date = SPINE_END, seed: int = SEED, tiles: int = 6) -> DataFrame:
     """Voluntary-churn positives per (ban, month), one seeded negative month
-    per account outside its positive months, customer as of ref_dt and
+    for each account that has no positive, customer as of ref_dt and
     newest-first time tiles as test / validation / train."""
     dv = (deacts.where((F.col("vol") == 1) & F.col("deact_dt").between(F.lit(start), F.lit(end)))
           .select("ban", "deact_dt").distinct())
@@ -35,7 +35,7 @@ def label_spine(pi: DataFrame, deacts: DataFrame, ba: DataFrame, start: dt.date
            .agg(F.min("deact_dt").alias("label_dt")).withColumn("label", F.lit(1)))
     months = (active_instances(pi).where(F.col("snap_dt").between(F.lit(start), F.lit(end)))
               .select("ban", F.col("snap_dt").alias("ref_dt")).distinct())
-    eligible = months.join(pos.select("ban", "ref_dt"), ["ban", "ref_dt"], "left_anti")
+    eligible = months.join(pos.select("ban"), "ban", "left_anti")
     neg = (eligible.withColumn("_h", seeded_hash("ban", "ref_dt", seed=seed)).groupBy("ban")
            .agg(F.min_by("ref_dt", "_h").alias("ref_dt"))
            .withColumn("label_dt", F.lit(None).cast("date")).withColumn("label", F.lit(0)))

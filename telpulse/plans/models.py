@@ -191,8 +191,10 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def _rules(node, names, path):
-    """Walk a fitted tree; yield (conditions, prediction) per leaf."""
+def _rules(node, names, path, categories):
+    """Walk a fitted tree; yield (conditions, prediction) per leaf.
+
+    ``categories`` names the values behind each indexed column's numbers."""
     if node.getClass().getSimpleName() == "LeafNode":
         yield path, float(node.prediction())
         return
@@ -200,15 +202,17 @@ def _rules(node, names, path):
     name = names[split.featureIndex()]
     if split.getClass().getSimpleName() == "ContinuousSplit":
         thr = split.threshold()
-        left, right = f"{name} <= {thr:.6g}", f"{name} > {thr:.6g}"
+        left, right = f"{name} <= {thr!r}", f"{name} > {thr!r}"
         lsql, rsql = f"`{name}` <= {thr!r}", f"`{name}` > {thr!r}"
     else:
         cats = sorted(float(c) for c in split.leftCategories())
         lst = ", ".join(f"{c:g}" for c in cats)
-        left, right = f"{name} in ({lst})", f"{name} not in ({lst})"
+        known = categories[name]
+        said = ", ".join(known[int(c)] if c < len(known) else "unknown" for c in cats)
+        left, right = f"{name.removesuffix('_idx')} in ({said})", f"{name.removesuffix('_idx')} not in ({said})"
         lsql, rsql = f"`{name}` IN ({lst})", f"NOT (`{name}` IN ({lst}))"
-    yield from _rules(node.leftChild(), names, path + [(left, lsql)])
-    yield from _rules(node.rightChild(), names, path + [(right, rsql)])
+    yield from _rules(node.leftChild(), names, path + [(left, lsql)], categories)
+    yield from _rules(node.rightChild(), names, path + [(right, rsql)], categories)
 
 
 def churn_tree_rules(spark: SparkSession, root: str, max_depth: int = 3) -> DataFrame:
@@ -220,9 +224,15 @@ def churn_tree_rules(spark: SparkSession, root: str, max_depth: int = 3) -> Data
     rows = _cast_numeric(table, numeric)
     med = Imputer(inputCols=numeric, outputCols=numeric, strategy="median").fit(rows)
     rows = med.transform(rows)
-    assembled = VectorAssembler(inputCols=numeric, outputCol="features").transform(rows)
-    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=max_depth, seed=7).fit(assembled)
-    leaves = list(_rules(tree._java_obj.rootNode(), numeric, []))
+    indexed = [f"{c}_idx" for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep",
+                            stringOrderType="alphabetAsc").fit(rows)
+    rows = indexer.transform(rows)
+    names, categories = numeric + indexed, dict(zip(indexed, indexer.labelsArray))
+    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+    bins = max(32, *(len(c) + 1 for c in categories.values()))
+    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=max_depth, maxBins=bins, seed=7).fit(assembled)
+    leaves = list(_rules(tree._java_obj.rootNode(), names, [], categories))
     rule_of = None
     for i, (conds, _) in enumerate(leaves):
         cond = F.expr(" AND ".join(c[1] for c in conds)) if conds else F.lit(True)

@@ -2,7 +2,7 @@ WITH dv AS (SELECT DISTINCT ban, deact_dt FROM deactivations WHERE vol = 1 AND d
 pos AS (SELECT ban, date_trunc('month', deact_dt)::DATE AS ref_dt, min(deact_dt) AS label_dt FROM dv GROUP BY 1, 2),
 months AS (SELECT DISTINCT ban, snap_dt AS ref_dt FROM product_instances
            WHERE upper(trim(stat_cd)) = 'A' AND snap_dt BETWEEN DATE '2023-01-01' AND DATE '2024-05-31'),
-elig AS (SELECT m.* FROM months m WHERE NOT EXISTS (SELECT 1 FROM pos p WHERE p.ban = m.ban AND p.ref_dt = m.ref_dt)),
+elig AS (SELECT m.* FROM months m WHERE NOT EXISTS (SELECT 1 FROM pos p WHERE p.ban = m.ban)),
 neg AS (SELECT ban, arg_min(ref_dt, md5(concat_ws('|', ban, ref_dt, '42'))) AS ref_dt FROM elig GROUP BY ban),
 sp AS (SELECT ban, ref_dt, 1 AS label, label_dt FROM pos UNION ALL SELECT ban, ref_dt, 0, CAST(NULL AS DATE) FROM neg),
 cu AS (
