@@ -22,8 +22,8 @@ from telpulse.session import checkpointed, scratch_path
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` less the rows whose key is in ``dropped`` (one column, ``row_key``)."""
-    gone = checkpointed(dropped.select(F.col("row_key").alias("gone")).distinct())
-    return docs.join(sized(gone), row_key("doc_id", "text") == F.col("gone"), "left_anti")
+    gone = checkpointed(dropped.select(F.col("row_key").alias("_gone")).distinct())
+    return docs.join(sized(gone), row_key("doc_id", "text") == F.col("_gone"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +37,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     keys = checkpointed(exact_duplicates(docs).filter("group_size > 1").groupBy("row_key")
                         .agg(F.max("kept").alias("kept"), F.count("*").alias("rows")))
     # Rows that agree in id and text share a key: they go, and one comes back.
-    repeated = keys.filter("kept and rows > 1").select(F.col("row_key").alias("repeated"))
-    back = docs.withColumn("_key", row_key("doc_id", "text")).join(sized(repeated), F.col("_key") == F.col("repeated"), "left_semi")
+    repeated = keys.filter("kept and rows > 1").select(F.col("row_key").alias("_repeated"))
+    back = docs.withColumn("_key", row_key("doc_id", "text")).join(sized(repeated), F.col("_key") == F.col("_repeated"), "left_semi")
     return _without(docs, keys.filter("not kept or rows > 1")).unionByName(back.dropDuplicates(["_key"]).drop("_key"))
 
 

@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telpulse.operators.joins import sized
+
+__all__ = ["WORD", "documents", "map_documents", "mix64", "row_key", "signed", "sized"]
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: A table of at most this many short rows is sent to every executor.
-SMALL_ROWS = 200_000
-
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
@@ -29,14 +29,6 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
-def sized(df: DataFrame, most: int = SMALL_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``most`` rows.
-
-    Larger tables are left to a shuffled join.  ``df`` is counted, so pass a
-    checkpointed or cheap frame of a few narrow columns."""
-    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
-
-
 def map_documents(docs: DataFrame, columns: list[Column], schema: str,
                   rows: Callable[[Iterator[tuple]], Iterator[tuple]]) -> DataFrame:
     """Apply ``rows`` to the tuples of each partition; it yields output tuples.

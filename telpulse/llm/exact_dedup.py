@@ -101,6 +101,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     merged within each task first, so a text that a third of all rows share
     crosses the network once per task.  The groups come from comparing the
     complete texts."""
+    docs = docs.select(id_col, text_col)  # other columns may bear any name
+
     def digest(rows):
         from pyspark import TaskContext
         at = TaskContext.get().partitionId() << 33

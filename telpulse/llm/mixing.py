@@ -48,7 +48,9 @@ def mix_sources(docs: DataFrame, size_col: str, key_col: str, source_col: str =
     hash bucket give the bucket where the budget ends, and only that bucket is
     summed again in finer steps.  A larger budget keeps all rows of a smaller
     one, and reruns agree.  Rows with equal keys are taken together.  Null
-    sources form a source of their own; null sizes count as 0."""
+    sources form a source of their own; null sizes count as 0.  Columns of
+    ``docs`` that bear the name of a new one are replaced."""
+    docs = docs.drop("source_size", "target", "copies")
     buckets = 1 << LEVEL_BITS
     place = F.shiftrightunsigned(F.col(key_col), 64 - 2 * LEVEL_BITS)
     rows = docs.select(F.col(source_col).alias("source"), F.coalesce(size_col, F.lit(0)).alias("size"), place.alias("place"))
@@ -76,11 +78,11 @@ def mix_sources(docs: DataFrame, size_col: str, key_col: str, source_col: str =
         .groupBy("source").agg((F.max("bucket") + 1).alias("limit"))
     limits = targets.join(edge.select("of", F.col("bucket").alias("first")), F.col("source").eqNullSafe(F.col("of")), "left").drop("of") \
         .join(fine.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left") \
-        .select(F.col("source").alias("mixed_source"), "source_size", "target", "whole",
-                F.coalesce("limit", F.col("first") * buckets, F.lit(0)).alias("limit"))
+        .select(F.col("source").alias("_mixed"), "source_size", "target", F.col("whole").alias("_whole"),
+                F.coalesce("limit", F.col("first") * buckets, F.lit(0)).alias("_limit"))
     limits = sized(checkpointed(limits))
-    return docs.join(limits, F.col(source_col).eqNullSafe(F.col("mixed_source")), "left") \
-        .withColumn("copies", F.col("whole") + (place < F.col("limit")).cast("int")).drop("mixed_source", "whole", "limit")
+    return docs.join(limits, F.col(source_col).eqNullSafe(F.col("_mixed")), "left") \
+        .withColumn("copies", F.col("_whole") + (place < F.col("_limit")).cast("int")).drop("_mixed", "_whole", "_limit")
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     their first and last member, then between members not yet connected, and
     lists that lie within one component are skipped.  Pairs that pass the
     count are confirmed on the full sets."""
+    docs = docs.select(id_col, text_col)  # other columns may bear any name
     need = required_matches(percent, coordinates)
 
     def sketch(rows):

@@ -99,6 +99,7 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = 400) -
     sorts their suffixes and compares neighbours.  A token never spans two
     partitions, so no boundary needs a second look.  A token of very many
     stretches is cut into slices by suffix key, each sorted on its own."""
+    docs = docs.select(text_col)  # other columns may bear any name
     text = F.col(text_col).cast("binary").alias("text")
     key = F.xxhash64(text_col).alias("text_key")
 

@@ -52,13 +52,13 @@ def measured(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()
     return rows.select(*keep, "m.words.*", "m.n_symbols", "m.n_dup_lines", "m.n_shouts")
 
 
-def _per_word(column: str) -> Column:
-    return F.col(column) / F.greatest("n_words", F.lit(1))
+#: What rules may test, and its count: each is a rate, so that no rule depends on length.
+FEATURES = {"word_chars": "word_chars", "symbols": "n_symbols", "dup_lines": "n_dup_lines",
+            "repeats": "n_repeat_words", "shouts": "n_shouts"}
 
 
-#: What rules may test: each is a rate, so that no rule depends on length.
-FEATURES = {"word_chars": _per_word("word_chars"), "symbols": _per_word("n_symbols"), "dup_lines": _per_word("n_dup_lines"),
-            "repeats": _per_word("n_repeat_words"), "shouts": _per_word("n_shouts")}
+def per_word(feature: str) -> Column:
+    return F.col(FEATURES[feature]) / F.greatest("n_words", F.lit(1))
 
 
 @dataclass(frozen=True)
@@ -68,10 +68,10 @@ class Rule:
     bad: int
     good: int
 
-    def expression(self, features: dict[str, Column] = FEATURES) -> Column:
+    def expression(self) -> Column:
         out = F.lit(True)
         for name, side, edge in self.conditions:
-            out = out & (features[name] < edge if side == "<" else features[name] >= edge)
+            out = out & (per_word(name) < edge if side == "<" else per_word(name) >= edge)
         return out
 
 
@@ -94,14 +94,14 @@ def learn_rules(labelled: DataFrame, label: str = "quality", fold: str = "fold",
     that don't help on the rest, and stays if enough of what it rejects there
     is bad.  Its rows are then taken out, and the next one is learned."""
     at = {1: [0.001, 0.01, 0.99, 0.999], 0: [0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]}
-    edges = labelled.groupBy(label).agg(*[F.percentile_approx(c, at[1] + at[0], 10_000).alias(n) for n, c in FEATURES.items()]).collect()
+    edges = labelled.groupBy(label).agg(*[F.percentile_approx(per_word(n), at[1] + at[0], 10_000).alias(n) for n in FEATURES]).collect()
     cuts: dict[str, list[float]] = {n: [] for n in FEATURES}
     for row in edges:
         pick = slice(0, 4) if row[label] == 1 else slice(4, 11)
         for n in FEATURES:
             cuts[n] += row[n][pick]
     cuts = {n: sorted(set(c)) for n, c in cuts.items()}
-    cell = [sum((c >= e).cast("int") for e in cuts[n]) if cuts[n] else F.lit(0) for n, c in FEATURES.items()]
+    cell = [sum((per_word(n) >= e).cast("int") for e in cuts[n]) if cuts[n] else F.lit(0) for n in FEATURES]
     counts = labelled.groupBy(*[c.alias(n) for n, c in zip(FEATURES, cell)]).agg(
         *[F.count_if((F.col(label) == y) & ((F.col(fold) > 0) == grow)).alias(f"{k}{y}") for k, grow in (("grow", True), ("prune", False)) for y in (0, 1)])
     cells = [(tuple(r)[:len(FEATURES)], tuple(r)[len(FEATURES):]) for r in counts.collect()]

@@ -148,6 +148,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     of the chance that a clean text of this length holds so strong a passage,
     by an extreme-value law fitted to the clean training documents.  Null texts
     count as empty.  Without labels of both kinds every score is 0."""
+    docs = docs.select(id_col, text_col)  # other columns may bear any name
     labels = labels.filter(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("toxic").alias("toxic"))
     labels = checkpointed(labels)
     weights = docs.sparkSession.sparkContext.broadcast(learn_weights(docs, labels, id_col, text_col))
