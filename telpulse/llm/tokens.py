@@ -9,6 +9,15 @@ import struct
 #: A space beside other white space: such a text can't be cut at its spaces.
 _LOOSE = re.compile(r" \s|\s ")
 
+#: White space other than space and newline.
+_RARE_SPACES = "\t\r\v\f\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+
+
+def _is_loose(text: str) -> bool:
+    if any(c in text for c in _RARE_SPACES):
+        return _LOOSE.search(text) is not None
+    return "  " in text or " \n" in text or "\n " in text
+
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
@@ -21,7 +30,8 @@ class WordTokenizer:
     Such a tokenizer starts a new piece at every single space, so a text's ids
     are those of its words, each with the space before it.  Texts with wider
     gaps are encoded in one go.  The names of special tokens are ordinary text.
-    At most ``remembered`` words are held."""
+    Words met among the last ``remembered`` new ones are held, and at most
+    twice as many."""
 
     def __init__(self, path: str, remembered: int = 300_000):
         from tokenizers import Tokenizer
@@ -34,26 +44,64 @@ class WordTokenizer:
         """Ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if _LOOSE.search(text):
+        if _is_loose(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
         if len(self.words) > self.remembered:
-            self.words.clear()
+            self.words.age()
         first, *rest = text.split(" ")
         return self.words.ids(first) + b"".join(map(self.words.__getitem__, rest))
 
 
+#: Marks that often end a word.  A run of them is one piece for the tokenizer.
+_MARKS = ".,;:!?)]}\"*%&$#|"
+
+
+def _byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level
+    vocabulary: itself where it has one, else the next from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return {b: chr(b if b in plain else next(spare)) for b in range(256)}
+
+
 class _Words(dict):
     """Ids of `` word`` by ``word``."""
 
     def __init__(self, tokenizer):
         self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = tokenizer.model.tokenize
+        self.letters = _byte_letters()
+        self.marks: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        out = [t.id for piece, _ in self.pieces(text) for t in self.merge(piece)] if text else []
+    def age(self) -> None:
+        """Forget the words not used since the last call."""
+        self.older = dict(self)
+        self.clear()
+
+    def _packed(self, pieces: list[str]) -> bytes:
+        out = [t.id for piece in pieces for t in self.merge(piece)]
         return struct.pack(f"<{len(out)}I", *out)
 
+    def ids(self, text: str) -> bytes:
+        return self._packed([piece for piece, _ in self.pieces(text)]) if text else b""
+
     def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self.ids(f" {word}")
+        self[word] = ids = self.older.get(word) or self.look_up(word)
         return ids
+
+    def look_up(self, word: str) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if stem.isalpha():  # one piece of letters, so the splitting pattern isn't needed
+            end = word[len(stem):]
+            if end not in self.marks:
+                if len(self.marks) > 10_000:
+                    self.marks = {"": b""}
+                self.marks[end] = self.ids(end)
+            known = self.get(stem) or self.older.get(stem) if end else None
+            if known:
+                return known + self.marks[end]
+            shown = stem if stem.isascii() else stem.encode().decode("latin-1").translate(self.letters)
+            return self._packed([self.letters[0x20] + shown]) + self.marks[end]
+        return self.ids(f" {word}")

@@ -32,9 +32,9 @@ class WaveletMatrix:
             bit = (v >> v.dtype.type(bits - 1 - level) & v.dtype.type(1)).astype(bool)
             packed = np.packbits(bit)
             planes[level, :len(packed)] = packed
-            low = v[~bit]
+            low = np.compress(~bit, v)
             zeros[level] = len(low)
-            v = np.concatenate((low, v[bit]))
+            v = np.concatenate((low, np.compress(bit, v)))
         counts = np.bitwise_count(planes.reshape(bits, -1, SAMPLE // 8)).sum(axis=2, dtype=np.uint32)
         ones = np.zeros((bits, counts.shape[1] + 1), np.uint32)
         np.cumsum(counts, axis=1, out=ones[:, 1:])
@@ -118,7 +118,7 @@ class WaveletMatrix:
         x = np.arange(self.n, dtype=np.uint64) << np.uint64(32)  # place, then value
         for level in range(bits):
             bit = np.unpackbits(self.planes[level], count=self.n).astype(bool)
-            low, high = x[~bit], x[bit]
+            low, high = np.compress(~bit, x), np.compress(bit, x)
             x = np.concatenate((low, high | np.uint64(1 << bits - 1 - level)))
         out = np.empty(self.n, np.uint32)
         out[x >> np.uint64(32)] = x.astype(np.uint32)
