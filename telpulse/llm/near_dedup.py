@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import xxhash
@@ -53,6 +55,27 @@ def signature(shingles: np.ndarray, coordinates: int = COORDINATES) -> np.ndarra
     return best.view(np.int32)
 
 
+#: Members beyond which a list is compared in blocks, and members of a block.
+LONG_LIST, BLOCK = 64, 512
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all pairwise intersections, as products of 0/1 matrices."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, copies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = copies > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(shared.sum()), 4096):
+        a, b = np.searchsorted(column, (at, at + 4096))
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[row[a:b], column[a:b] - at] = 1
+        total += part @ part.T
+    return total
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80, coordinates: int = COORDINATES) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of
@@ -70,7 +93,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are needed to meet each partner (prefix filter).  Lists are merged against
     their first and last member, then between members not yet connected, and
     lists that lie within one component are skipped.  Pairs that pass the
-    count are confirmed on the full sets."""
+    count are confirmed on the full sets.  Long lists that stay open, such as
+    thousands of copies just under the threshold, are compared block by block
+    inside the tasks, which emit links only."""
     docs = docs.select(id_col, text_col)  # other columns may bear any name
     need = required_matches(percent, coordinates)
 
@@ -126,6 +151,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return checkpointed(map_documents(close, [F.col(c) for c in ("a", "b", "set_a", "set_b")],
                                           "a long, b long", confirm))
 
+    def in_blocks(lists: DataFrame) -> DataFrame:
+        """Links between the components of long lists, a pair of blocks at a time."""
+        def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for (_, i, j), group in groupby(rows, key=itemgetter(0, 1, 2)):
+                _, _, _, block, names, parts, sets = zip(*group)
+                sets = [np.frombuffer(s, np.uint64) for s in sets]
+                size, block, parts = np.array([len(s) for s in sets]), np.array(block), np.array(parts)
+                both = overlaps(sets)
+                near = 100 * both >= percent * (size[:, None] + size - both)
+                near &= parts[:, None] < parts
+                if i < j:
+                    near &= block[:, None] != block
+                yield from ((names[x], names[y]) for x, y in np.argwhere(near))
+
+        blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+        rows = lists.withColumn("block", F.pmod(F.xxhash64("class"), blocks).cast("int")) \
+            .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1))) \
+            .select("post", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "class", "component")
+        key = ["post", "i", "j"]
+        rows = rows.join(full.select("class", "shingles"), "class").repartition(*key).sortWithinPartitions(*key)
+        columns = [F.col(c) for c in (*key, "block", "class", "component", "shingles")]
+        return checkpointed(map_documents(rows, columns, "a long, b long", compare))
+
     def connected(links: DataFrame) -> DataFrame:
         """Postings of lists that still touch several components."""
         found = connected_components(links)
@@ -143,10 +191,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     star = still.join(ends, "post").filter("component <> far")
     links = checkpointed(links.unionByName(linked(star.select(F.least("class", "last").alias("a"), F.greatest("class", "last").alias("b")))))
     still = connected(links)
-    other = still.select("post", F.col("class").alias("b"), F.col("component").alias("other"))
-    rest = still.join(other, "post").filter("component < other") \
+    still = still.join(sized(still.groupBy("post").agg(F.count("*").alias("n"))), "post")
+    short = still.filter(F.col("n") <= LONG_LIST)
+    other = short.select("post", F.col("class").alias("b"), F.col("component").alias("other"))
+    rest = short.join(other, "post").filter("component < other") \
         .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b"))
-    links = links.unionByName(linked(rest))
+    links = links.unionByName(linked(rest)).unionByName(in_blocks(still.filter(F.col("n") > LONG_LIST)))
 
     found = checkpointed(connected_components(links))
     rows = rows.drop("signature").join(sized(found), F.col("class") == F.col("node"), "left") \

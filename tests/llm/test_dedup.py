@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from telpulse.llm import near_dedup
 from telpulse.llm.exact_dedup import distinct_contents, exact_duplicates
 from telpulse.llm.near_dedup import near_duplicates, signature, shingle_set
 from telpulse.llm.passages import remove_repeated_passages
@@ -56,6 +57,28 @@ def test_near_copies_link_through_a_chain_of_edits(spark):
     assert [got[i].component_id for i in (1, 2, 3, 6)] == [1, 2, 3, 6] and got[3].n_shingles == 0
 
 
+def test_long_lists_of_copies_under_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LONG_LIST", 3)
+    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    texts = []
+    for i in range(120):
+        words = base[:]
+        for _ in range(rng.choice((3, 6, 9))):
+            words[rng.randrange(300)] = f"e{rng.randrange(10**6)}"
+        texts.append((i, " ".join(words)))
+    sets = [set(shingle_set(t.encode(), 3).tolist()) for _, t in texts]
+    group = list(range(120))
+    for a in range(120):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows_of(texts), SCHEMA), shingle=3, percent=85).collect()}
+    assert [got[i] for i in range(120)] == group and len(set(group)) > 5
+
+
 def test_signatures_estimate_similarity():
     a, b = (shingle_set(" ".join(map(str, range(x, x + 1000))).encode(), 3) for x in (0, 100))
     same = (signature(a, 512) == signature(b, 512)).mean()
