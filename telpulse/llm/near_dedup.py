@@ -76,6 +76,19 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def spanning_links(near: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Few of the links of a symmetric 0/1 matrix that connect what all of them do."""
+    left = near.any(axis=1)
+    while left.any():
+        frontier = np.flatnonzero(left)[:1]
+        left[frontier] = False
+        while len(frontier):
+            reached = np.flatnonzero(near[frontier].any(axis=0) & left)
+            yield from zip(frontier[near[np.ix_(frontier, reached)].argmax(axis=0)].tolist(), reached.tolist())
+            left[reached] = False
+            frontier = reached
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80, coordinates: int = COORDINATES) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of
@@ -160,10 +173,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 size, block, parts = np.array([len(s) for s in sets]), np.array(block), np.array(parts)
                 both = overlaps(sets)
                 near = 100 * both >= percent * (size[:, None] + size - both)
-                near &= parts[:, None] < parts
+                near &= parts[:, None] != parts
                 if i < j:
                     near &= block[:, None] != block
-                yield from ((names[x], names[y]) for x, y in np.argwhere(near))
+                yield from ((names[x], names[y]) for x, y in spanning_links(near))
 
         blocks = F.ceil(F.col("n") / BLOCK).cast("int")
         rows = lists.withColumn("block", F.pmod(F.xxhash64("class"), blocks).cast("int")) \
@@ -174,6 +187,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         columns = [F.col(c) for c in (*key, "block", "class", "component", "shingles")]
         return checkpointed(map_documents(rows, columns, "a long, b long", compare))
 
+    def with_length(lists: DataFrame) -> DataFrame:
+        return lists.join(sized(lists.groupBy("post").agg(F.count("*").alias("n"))), "post")
+
     def connected(links: DataFrame) -> DataFrame:
         """Postings of lists that still touch several components."""
         found = connected_components(links)
@@ -191,7 +207,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     star = still.join(ends, "post").filter("component <> far")
     links = checkpointed(links.unionByName(linked(star.select(F.least("class", "last").alias("a"), F.greatest("class", "last").alias("b")))))
     still = connected(links)
-    still = still.join(sized(still.groupBy("post").agg(F.count("*").alias("n"))), "post")
+    still = with_length(still)
+    long = still.filter(F.col("n") > LONG_LIST)
+    if not long.isEmpty():  # one list for each member mostly closes the others
+        longest = long.groupBy("class").agg(F.max(F.struct("n", "post")).alias("top")).select("class", "top.post")
+        links = checkpointed(links.unionByName(in_blocks(long.join(longest, ["class", "post"], "left_semi"))))
+        still = with_length(connected(links))
     short = still.filter(F.col("n") <= LONG_LIST)
     other = short.select("post", F.col("class").alias("b"), F.col("component").alias("other"))
     rest = short.join(other, "post").filter("component < other") \
