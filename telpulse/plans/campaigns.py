@@ -72,9 +72,7 @@ def campaign_first_touch(spark: SparkSession, root: str) -> DataFrame:
 
 def retention(arms: DataFrame, pi: DataFrame, dates) -> DataFrame:
     """Share of each arm with an active row on each date."""
-    spark = arms.sparkSession
-    dates_df = spark.createDataFrame([(x,) for x in dates], "snap_dt date")
-    active = active_instances(pi).join(F.broadcast(dates_df), "snap_dt").select("ban", "snap_dt").distinct()
+    active = active_instances(pi.where(F.col("snap_dt").isin(dates))).select("ban", "snap_dt").distinct()
     sizes = arms.groupBy("arm").agg(F.count(F.lit(1)).alias("n_cohort"))
     hits = arms.join(active, "ban").groupBy("arm", "snap_dt").agg(F.count(F.lit(1)).alias("n_active"))
     each_date = sizes.select("*", F.explode(F.array(*[F.lit(x) for x in dates])).alias("snap_dt"))
@@ -136,10 +134,16 @@ def pre_post(arms: DataFrame, pi: DataFrame, bills: DataFrame, deacts: DataFrame
     spark = arms.sparkSession
     per_df = spark.createDataFrame([(k, v) for k, v in periods.items()], "period string, at date")
     sizes = arms.groupBy("arm").agg(F.count(F.lit(1)).alias("n_cohort"))
-    act = (active_instances(pi).join(F.broadcast(per_df), F.col("snap_dt") == F.col("at"))
+    act = (active_instances(pi.where(F.col("snap_dt").isin(list(periods.values()))))
+           .join(F.broadcast(per_df), F.col("snap_dt") == F.col("at"))
            .join(arms, "ban").groupBy("arm", "period")
            .agg(F.countDistinct("ban").alias("_act"),
                 F.countDistinct("ban", "prod_instnc_id").alias("_inst")))
+
+    def near(day: str):
+        """Between the first and the last day of all windows: a filter that reaches the scan."""
+        return (F.col(day) >= F.lit(min(periods.values()) - dt.timedelta(days=30))) & (F.col(day) < F.lit(max(periods.values())))
+
     def in_windows(day: str):
         """The periods whose 30 days before their date contain ``day``, one
         row each: a generator over the (few) periods instead of a range join."""
@@ -147,9 +151,11 @@ def pre_post(arms: DataFrame, pi: DataFrame, bills: DataFrame, deacts: DataFrame
         hits = F.filter(windows, lambda p: (F.col(day) >= F.date_sub(p["at"], 30)) & (F.col(day) < p["at"]))
         return F.explode(hits).alias("_p")
 
-    dv = deacts.where(F.col("vol") == 1).select("ban", in_windows("deact_dt")).select("ban", "_p.period")
+    dv = deacts.where((F.col("vol") == 1) & near("deact_dt")).select("ban", in_windows("deact_dt")).select("ban", "_p.period")
     churn = dv.join(arms, "ban").groupBy("arm", "period").agg(F.countDistinct("ban").alias("churned"))
-    b = latest_bills(bills).select("ban", "tot_inv_amt", in_windows("bill_dt")).select("ban", "tot_inv_amt", "_p.period")
+    # Reissues share their bill date, so other dates can go before the latest is chosen.
+    b = latest_bills(bills.where(near("bill_dt"))).select("ban", "tot_inv_amt", in_windows("bill_dt")) \
+        .select("ban", "tot_inv_amt", "_p.period")
     rev = b.join(arms, "ban").groupBy("arm", "period").agg(F.sum("tot_inv_amt").alias("_rev"))
     base = sizes.select("*", F.explode(F.array(*[F.lit(k) for k in periods])).alias("period"))
     out = (base.join(act, ["arm", "period"], "left").join(churn, ["arm", "period"], "left")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telpulse.functions import trim_upper
-from telpulse.operators.ranking import average_rank, global_row_number, grouped_tiles
+from telpulse.operators.ranking import average_rank, global_cumsum, global_row_number, grouped_tiles
 from telpulse.operators.stats import exact_quantiles
 from telpulse.plans.common import PRODUCT_MODELS, d, is_current_version, latest_scores, scored_with_label
 from telpulse.operators.dedup import latest_per_key
@@ -124,6 +124,30 @@ def eval_roc_auc(spark: SparkSession, root: str) -> DataFrame:
     return roc_pr_auc(_scored(spark, root))
 
 
+def curve_points(scored: DataFrame) -> DataFrame:
+    """One point of the ROC and precision-recall curves per distinct score:
+    true and false positives, their rates and the precision when every row
+    with at least that score counts as positive.
+
+    Rates are null without positives (or negatives).  Running totals go over
+    distinct scores, not rows."""
+    per = scored.groupBy("score").agg(F.sum("label").cast("long").alias("_p"), F.sum(1 - F.col("label")).cast("long").alias("_n"))
+    order = [F.col("score").desc()]
+    points = global_cumsum(global_cumsum(per, order, "_p", "tp"), order, "_n", "fp")
+    totals = scored.agg(F.sum("label").alias("p"), F.sum(1 - F.col("label")).alias("n"))
+    points = points.withColumns({"_tot_p": totals.select("p").scalar(), "_tot_n": totals.select("n").scalar()})
+    return points.select(
+        "score", F.col("tp").cast("long").alias("tp"), F.col("fp").cast("long").alias("fp"),
+        F.when(F.col("_tot_p") > 0, F.col("tp") / F.col("_tot_p")).alias("tpr"),
+        F.when(F.col("_tot_n") > 0, F.col("fp") / F.col("_tot_n")).alias("fpr"),
+        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"))
+
+
+def eval_curve_points(spark: SparkSession, root: str) -> DataFrame:
+    """ROC and precision-recall curve points of the April 2024 churn scores."""
+    return curve_points(_scored(spark, root))
+
+
 def score_histogram(scored: DataFrame, bins: int = 100) -> DataFrame:
     """Equal-width score bins on [0, 1] per label, with the share of that label."""
     b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")

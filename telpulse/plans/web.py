@@ -51,38 +51,32 @@ def trailing_counts(spine: DataFrame, hits: DataFrame, windows=(7, 30, 90)) -> D
 
     Window bounds fall on midnight, so hits are first counted per (account,
     day, page, visitor); only those rows meet the spine, in one join on the
-    widest window.  Each row gets the narrowest window that holds it; a page
-    (or visitor) counts in window W when its most recent day does, so
-    distinct counts become two grouped sums instead of one distinct
-    aggregate per window."""
-    widest = max(windows)
+    widest window.  Each row gets the narrowest window that holds it and
+    stands once for its page and once for its visitor.  Either counts in
+    window W when its most recent day does, so all distinct counts are plain
+    sums over one row per page or visitor.  The spine has one row per
+    (ban, ref_dt)."""
     h = (logged_in(hits, ["event_ts", "page_url", "visitor_uuid"])
          .groupBy(F.col("ban").alias("_b"), F.to_date("event_ts").alias("_day"), url_page("page_url").alias("_page"),
                   "visitor_uuid")
          .agg(F.count(F.lit(1)).alias("_hits")))
-    s = spine.select("ban", "ref_dt")
     cond = ((F.col("ban") == F.col("_b")) & (F.col("_day") < F.col("ref_dt")) &
-            (F.col("_day") >= F.date_sub("ref_dt", widest)))
-    j = s.join(h, cond)
-    cls = None
-    for w in sorted(windows, reverse=True):
-        inside = F.col("_day") >= F.date_sub("ref_dt", w)
-        cls = F.lit(w) if cls is None else F.when(inside, F.lit(w)).otherwise(cls)
-    j = j.withColumn("_w", cls)
-    hits_agg = j.groupBy("ban", "ref_dt").agg(
-        *[F.sum(F.when(F.col("_w") <= w, F.col("_hits")).otherwise(0)).cast("long").alias(f"hits_{w}")
-          for w in windows])
-
-    def distinct_in_windows(col, prefix):
-        per = j.groupBy("ban", "ref_dt", col).agg(F.min("_w").alias("_m"))
-        return per.groupBy("ban", "ref_dt").agg(
-            *[F.sum(F.when(F.col("_m") <= w, 1).otherwise(0)).cast("long").alias(f"{prefix}_{w}") for w in windows])
-    pages = distinct_in_windows("_page", "pages")
-    visitors = distinct_in_windows("visitor_uuid", "visitors")
-    out = s.join(hits_agg, ["ban", "ref_dt"], "left").join(pages, ["ban", "ref_dt"], "left") \
-           .join(visitors, ["ban", "ref_dt"], "left")
-    cols = [f"{p}_{w}" for p in ("hits", "pages", "visitors") for w in windows]
-    return out.select("ban", "ref_dt", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+            (F.col("_day") >= F.date_sub("ref_dt", max(windows))))
+    narrowest = F.coalesce(*[F.when(F.col("_day") >= F.date_sub("ref_dt", w), F.lit(w)) for w in sorted(windows)])
+    seen = F.explode(F.array(F.struct(F.lit("pages").alias("kind"), F.col("_page").alias("id")),
+                             F.struct(F.lit("visitors").alias("kind"), F.col("visitor_uuid").alias("id"))))
+    per = (spine.select("ban", "ref_dt").join(h, cond, "left")
+           .select("ban", "ref_dt", narrowest.alias("_w"), "_hits", seen.alias("_s"))
+           .groupBy("ban", "ref_dt", F.col("_s.kind").alias("_kind"), F.col("_s.id").alias("_id"))
+           .agg(F.min("_w").alias("_m"),
+                *[F.sum(F.when(F.col("_w") <= w, F.col("_hits"))).alias(f"_hits_{w}") for w in windows]))
+
+    def distinct(kind, w):
+        return F.count(F.when((F.col("_kind") == kind) & F.col("_id").isNotNull() & (F.col("_m") <= w), 1))
+    return per.groupBy("ban", "ref_dt").agg(
+        *[F.coalesce(F.sum(F.when(F.col("_kind") == "pages", F.col(f"_hits_{w}"))), F.lit(0)).alias(f"hits_{w}")
+          for w in windows],
+        *[distinct(kind, w).alias(f"{kind}_{w}") for kind in ("pages", "visitors") for w in windows])
 
 
 def web_trailing_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -91,6 +85,34 @@ def web_trailing_counts(spark: SparkSession, root: str) -> DataFrame:
     return trailing_counts(active_spine(t.product_instances), t.web_hits)
 
 
+def credited_hits(hits: DataFrame) -> DataFrame:
+    """Per (ban, day): its logged-in hits, and the anonymous hits of visitors
+    who logged in as that account on the same day.
+
+    A visitor seen with several accounts on a day is credited to the one with
+    most of the visitor's hits that day, then to the lowest ban.  Hits without
+    a visitor id, and those of visitors who never log in that day, belong to
+    nobody.  Hits are counted per visitor, day and account first, so a crawler
+    is one row a day before anything is compared."""
+    visitor = F.when(F.trim("visitor_uuid") != "", F.col("visitor_uuid"))
+    per = (unique_hits(hits, ["ban", "visitor_uuid", "event_ts"])
+           .groupBy(visitor.alias("_v"), F.to_date("event_ts").alias("day"), "ban").agg(F.count(F.lit(1)).alias("_n")))
+    # Accounts without a visitor id have nothing to share, so each stands alone.
+    same = Window.partitionBy("_v", "day", F.when(F.col("_v").isNull(), F.col("ban")))
+    owner = F.max(F.when(F.col("ban").isNotNull(), F.struct("_n", (-F.col("ban")).alias("_b")))).over(same)
+    known = F.col("ban").isNotNull()
+    return (per.withColumn("_account", F.coalesce("ban", F.when(F.col("_v").isNotNull(), -owner["_b"])))
+            .where(F.col("_account").isNotNull())
+            .groupBy(F.col("_account").alias("ban"), "day")
+            .agg(F.sum(F.when(known, F.col("_n")).otherwise(0)).alias("logged_in_hits"),
+                 F.sum(F.when(known, 0).otherwise(F.col("_n"))).alias("anonymous_hits")))
+
+
+def web_credited_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Daily web hits per account, those before login included."""
+    return credited_hits(Tables(spark, root).web_hits)
+
+
 def device_share(hits: DataFrame) -> DataFrame:
     """Per (ban, device): hits, share of the account's hits and dominance flag."""
     per = logged_in(hits, ["device_typ"]).groupBy("ban", "device_typ").agg(F.count(F.lit(1)).alias("n_hits"))

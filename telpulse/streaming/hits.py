@@ -6,7 +6,7 @@ Hits land as Parquet files in arrival order.  Two jobs read them:
   sends hits that arrived more than the lateness allowance after their
   event to a quarantine table.  Redelivered copies are dropped with
   ``dropDuplicatesWithinWatermark`` on ``hit_id``, so the dedup state only
-  holds the hits of the last ``dedup_horizon`` of arrival time.
+  holds the hits that arrived within the lateness allowance.
 * ``start_daily_activity`` counts hits, distinct logged-in accounts and
   distinct visitors per event day and device type.  Distinct counts are
   built from two chained event-time aggregations (one row per day, device
@@ -62,16 +62,16 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> St
 
 
 def start_hit_ingest(hits: DataFrame, table: str, quarantine: str, checkpoint: str,
-                     allowance: str = ALLOWANCE, dedup_horizon: str = "1 day",
-                     available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+                     allowance: str = ALLOWANCE, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the hit-table and quarantine writers; returns both queries.
 
-    Copies of a hit are identical rows, so the arrival-time watermark keyed
-    dedup drops every copy that arrives within ``dedup_horizon`` of the
-    first; ``page_url`` is kept as delivered."""
+    Two on-time copies of a hit both arrive within ``allowance`` of its event,
+    so arrival-time state that outlives the allowance by an hour meets every
+    one of them; copies that come later still are late hits and go to the
+    quarantine.  ``page_url`` is kept as delivered."""
     cols = [F.col(c) for c in HIT_COLUMNS]
     on_time = (hits.where(~is_late(allowance)).select(*cols, _as_instant("ingest_ts").alias("_arrival"))
-               .withWatermark("_arrival", dedup_horizon).dropDuplicatesWithinWatermark(["hit_id"])
+               .withWatermark("_arrival", f"{allowance} 1 hour").dropDuplicatesWithinWatermark(["hit_id"])
                .select(*cols))
     late = hits.where(is_late(allowance)).select(*cols)
     q1 = _start(on_time, table, f"{checkpoint}/hits", available_now)

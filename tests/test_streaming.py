@@ -1,9 +1,11 @@
 """The hit streams stopped and resumed from their checkpoints give the same
 tables as one batch computation over the whole feed."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from telpulse.streaming import hits as H
@@ -75,3 +77,22 @@ def test_daily_activity_resumes_and_finalises_days(spark, odd):
     assert final.count() == final.select("day", "device_typ").distinct().count()
     finalised_days = expected.join(final.select("day").distinct(), "day", "left_semi")
     _equal(final.select("day", "device_typ", "hits", "accounts", "visitors"), finalised_days, ["day", "device_typ"])
+
+
+def test_copy_redelivered_days_later_is_dropped(spark):
+    """Made-up hits: the first is delivered again two and a half days later, after others moved time on."""
+    work = tempfile.mkdtemp(prefix="redelivery-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    start = dt.datetime(2024, 5, 1)
+    deliveries = [(1, 0.0, 0.1), (2, 2.1, 2.2), (3, 2.3, 2.3), (1, 0.0, 2.5), (4, 9.0, 9.0), (1, 0.0, 9.1)]
+    for i, (hit, event, arrival) in enumerate(deliveries):
+        row = {"hit_id": hit, "visitor_uuid": "v", "ban": 7, "event_ts": start + dt.timedelta(days=event),
+               "ingest_ts": start + dt.timedelta(days=arrival), "page_url": "/", "referrer_url": "/", "device_typ": "mobile"}
+        path = os.path.join(landing, f"hits_{i}.parquet")
+        pq.write_table(pa.Table.from_pylist([row]), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    table, quarantine, ckpt = (os.path.join(work, n) for n in ("hits", "quarantine", "ckpt"))
+    H._finish(*H.start_hit_ingest(H.read_hit_stream(spark, landing, files_per_trigger=1), table, quarantine, ckpt))
+    assert sorted(r.hit_id for r in spark.read.parquet(table).collect()) == [1, 2, 3, 4]
+    assert [r.hit_id for r in spark.read.parquet(quarantine).collect()] == [1]
