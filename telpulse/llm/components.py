@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from telpulse.session import checkpointed
 
 
+def _content(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (long columns a, b).
 
@@ -17,16 +22,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps grows with the logarithm of the longest chain."""
     links = checkpointed(edges.filter("a <> b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    state = None
+    state = _content(links)
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        up = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        up = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         low = up.groupBy("u").agg(F.min("v").alias("low"))
         down = up.join(low, "u")
         links = checkpointed(down.filter("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
                              .unionByName(low.select("u", F.col("low").alias("v"))).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        now = _content(links)
         if now == state:
             break
         state = now

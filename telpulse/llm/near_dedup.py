@@ -106,7 +106,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are needed to meet each partner (prefix filter).  Lists are merged against
     their first and last member, then between members not yet connected, and
     lists that lie within one component are skipped.  Pairs that pass the
-    count are confirmed on the full sets.  Long lists that stay open, such as
+    count are confirmed on the full sets.  Links join the components found so
+    far, so that each step connects only what is new.  Long lists that stay open, such as
     thousands of copies just under the threshold, are compared block by block
     inside the tasks, which emit links only."""
     docs = docs.select(id_col, text_col)  # other columns may bear any name
@@ -168,7 +169,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         """Links between the components of long lists, a pair of blocks at a time."""
         def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
             for (_, i, j), group in groupby(rows, key=itemgetter(0, 1, 2)):
-                _, _, _, block, names, parts, sets = zip(*group)
+                _, _, _, block, parts, sets = zip(*group)
                 sets = [np.frombuffer(s, np.uint64) for s in sets]
                 size, block, parts = np.array([len(s) for s in sets]), np.array(block), np.array(parts)
                 both = overlaps(sets)
@@ -176,7 +177,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 near &= parts[:, None] != parts
                 if i < j:
                     near &= block[:, None] != block
-                yield from ((names[x], names[y]) for x, y in spanning_links(near))
+                yield from ((int(parts[x]), int(parts[y])) for x, y in spanning_links(near))
 
         blocks = F.ceil(F.col("n") / BLOCK).cast("int")
         rows = lists.withColumn("block", F.pmod(F.xxhash64("class"), blocks).cast("int")) \
@@ -184,42 +185,50 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select("post", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "class", "component")
         key = ["post", "i", "j"]
         rows = rows.join(full.select("class", "shingles"), "class").repartition(*key).sortWithinPartitions(*key)
-        columns = [F.col(c) for c in (*key, "block", "class", "component", "shingles")]
+        columns = [F.col(c) for c in (*key, "block", "component", "shingles")]
         return checkpointed(map_documents(rows, columns, "a long, b long", compare))
 
-    def with_length(lists: DataFrame) -> DataFrame:
-        return lists.join(sized(lists.groupBy("post").agg(F.count("*").alias("n"))), "post")
-
-    def connected(links: DataFrame) -> DataFrame:
-        """Postings of lists that still touch several components."""
-        found = connected_components(links)
-        now = prefix.join(found.select(F.col("node").alias("class"), "component"), "class", "left") \
-            .withColumn("component", F.coalesce("component", "class"))
-        open_lists = now.groupBy("post").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
-            .filter("x <> y").select("post")
-        return checkpointed(now.join(open_lists, "post", "left_semi"))
+    def merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+        """``parts`` (class, component) with the components that ``links`` connect made one."""
+        if links.isEmpty():
+            return parts
+        into = checkpointed(connected_components(links).select("node", F.col("component").alias("into")))
+        return checkpointed(parts.join(sized(into), F.col("component") == F.col("node"), "left")
+                            .select("class", F.coalesce("into", "component").alias("component")))
+
+    def between(links: DataFrame, parts: DataFrame) -> DataFrame:
+        """Links of classes as links of their components."""
+        a = sized(parts).select(F.col("class").alias("a"), F.col("component").alias("part_a"))
+        b = sized(parts).select(F.col("class").alias("b"), F.col("component").alias("part_b"))
+        return links.join(a, "a").join(b, "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+
+    def still_open(lists: DataFrame, parts: DataFrame) -> DataFrame:
+        """Postings of the lists that touch several components, with the length of their list."""
+        now = lists.select("post", "class").join(sized(parts), "class")
+        spread = now.groupBy("post").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+        return checkpointed(now.join(spread.filter("x <> y").select("post", "n"), "post"))
 
     ends = prefix.groupBy("post").agg(F.min("class").alias("lead"), F.max("class").alias("last"))
-    star = prefix.join(ends, "post")
-    links = linked(star.filter("lead < class").select(F.col("lead").alias("a"), F.col("class").alias("b")))
-    still = connected(links)
-    ends = still.groupBy("post").agg(F.max_by("class", "component").alias("last"), F.max("component").alias("far"))
-    star = still.join(ends, "post").filter("component <> far")
-    links = checkpointed(links.unionByName(linked(star.select(F.least("class", "last").alias("a"), F.greatest("class", "last").alias("b")))))
-    still = connected(links)
-    still = with_length(still)
+    star = prefix.join(ends, "post").select(F.inline(F.array(
+        F.struct(F.col("lead").alias("a"), F.col("class").alias("b")), F.struct(F.col("class").alias("a"), F.col("last").alias("b")))))
+    parts = merged(members.withColumn("component", F.col("class")), linked(star.filter("a < b")))
+    still = still_open(prefix, parts)
     long = still.filter(F.col("n") > LONG_LIST)
     if not long.isEmpty():  # one list for each member mostly closes the others
         longest = long.groupBy("class").agg(F.max(F.struct("n", "post")).alias("top")).select("class", "top.post")
-        links = checkpointed(links.unionByName(in_blocks(long.join(longest, ["class", "post"], "left_semi"))))
-        still = with_length(connected(links))
+        parts = merged(parts, in_blocks(long.join(longest, ["class", "post"], "left_semi")))
+        still = still_open(still, parts)
     short = still.filter(F.col("n") <= LONG_LIST)
     other = short.select("post", F.col("class").alias("b"), F.col("component").alias("other"))
     rest = short.join(other, "post").filter("component < other") \
         .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b"))
-    links = links.unionByName(linked(rest)).unionByName(in_blocks(still.filter(F.col("n") > LONG_LIST)))
+    links = between(linked(rest), parts)
+    long = still.filter(F.col("n") > LONG_LIST)
+    if not long.isEmpty():
+        links = links.unionByName(in_blocks(long))
+    parts = merged(parts, links)
 
-    found = checkpointed(connected_components(links))
+    found = parts.filter("class <> component").withColumnRenamed("class", "node")
     rows = rows.drop("signature").join(sized(found), F.col("class") == F.col("node"), "left") \
         .withColumn("component", F.coalesce("component", "class"))
     firsts = rows.filter("n_shingles > 0").groupBy("component").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
