@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telpulse.operators.joins import sized
+from telpulse.session import checkpointed
 
-__all__ = ["WORD", "documents", "map_documents", "mix64", "row_key", "signed", "sized"]
+__all__ = ["WORD", "documents", "map_documents", "mix64", "row_key", "signed", "sized", "stored"]
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -20,6 +21,17 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, for jobs of many steps.
+
+    Spark deletes shuffle files once the driver's JVM has collected the plans
+    that made them.  With a large heap that can take hours, while every step
+    adds files; so the collection is asked for here."""
+    out = checkpointed(df)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return out
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """64-bit key of a row's id and text.
 

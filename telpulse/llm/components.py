@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telpulse.session import checkpointed
+from telpulse.llm.common import stored
 
 
 def _content(links: DataFrame) -> tuple:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, on the smallest node it can see; the
     stars that remain when nothing changes are the components.  The number of
     steps grows with the logarithm of the longest chain."""
-    links = checkpointed(edges.filter("a <> b").select(
+    links = stored(edges.filter("a <> b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     state = _content(links)
     while True:
@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         up = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         low = up.groupBy("u").agg(F.min("v").alias("low"))
         down = up.join(low, "u")
-        links = checkpointed(down.filter("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-                             .unionByName(low.select("u", F.col("low").alias("v"))).distinct())
+        links = stored(down.filter("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+                       .unionByName(low.select("u", F.col("low").alias("v"))).distinct())
         now = _content(links)
         if now == state:
             break

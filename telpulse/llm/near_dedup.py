@@ -11,9 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telpulse.llm.common import documents, map_documents, mix64, row_key, signed, sized
+from telpulse.llm.common import documents, map_documents, mix64, row_key, signed, sized, stored
 from telpulse.llm.components import connected_components
-from telpulse.session import checkpointed
 
 #: MinHash coordinates per signature.
 COORDINATES = 64
@@ -120,7 +119,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    signature(s, coordinates) if len(s) else None)
 
     columns = [row_key(id_col, text_col), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")]
-    rows = checkpointed(map_documents(
+    rows = stored(map_documents(
         docs, columns, "row_key long, id long, class long, n_shingles long, signature array<int>", sketch))
     classes = rows.filter("n_shingles > 0").select("class", "signature").dropDuplicates(["class"])
     posts = classes.select("class", F.posexplode("signature").alias("at", "value")) \
@@ -131,8 +130,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .filter(F.size("posts") >= need) \
         .select("class", F.explode(F.slice("posts", F.lit(1), F.size("posts") - need + 1)).alias("p")) \
         .select("class", "p.post")
-    prefix = checkpointed(prefix)
-    members = checkpointed(prefix.select("class").distinct())
+    prefix = stored(prefix)
+    members = stored(prefix.select("class").distinct())
 
     def sets(rows):
         for _, _, text in rows:
@@ -140,10 +139,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield signed(xxhash.xxh3_64_intdigest(s.tobytes())), s.tobytes()
 
     wanted = rows.join(sized(members), "class", "left_semi").groupBy("class").agg(F.min("row_key").alias("wanted"))
-    wanted = checkpointed(wanted.select("wanted"))
+    wanted = stored(wanted.select("wanted"))
     full = map_documents(docs.join(sized(wanted), row_key(id_col, text_col) == F.col("wanted"), "left_semi"),
                          columns, "class long, shingles binary", sets).dropDuplicates(["class"])
-    full = checkpointed(full.join(classes.join(sized(members), "class", "left_semi"), "class"))
+    full = stored(full.join(classes.join(sized(members), "class", "left_semi"), "class"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) that agree in enough coordinates and in their full sets."""
@@ -162,8 +161,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     yield x, y
 
         close = close.join(a, "a").join(b, "b")
-        return checkpointed(map_documents(close, [F.col(c) for c in ("a", "b", "set_a", "set_b")],
-                                          "a long, b long", confirm))
+        return stored(map_documents(close, [F.col(c) for c in ("a", "b", "set_a", "set_b")],
+                                    "a long, b long", confirm))
 
     def in_blocks(lists: DataFrame) -> DataFrame:
         """Links between the components of long lists, a pair of blocks at a time."""
@@ -186,15 +185,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         key = ["post", "i", "j"]
         rows = rows.join(full.select("class", "shingles"), "class").repartition(*key).sortWithinPartitions(*key)
         columns = [F.col(c) for c in (*key, "block", "component", "shingles")]
-        return checkpointed(map_documents(rows, columns, "a long, b long", compare))
+        return stored(map_documents(rows, columns, "a long, b long", compare))
 
     def merged(parts: DataFrame, links: DataFrame) -> DataFrame:
         """``parts`` (class, component) with the components that ``links`` connect made one."""
         if links.isEmpty():
             return parts
-        into = checkpointed(connected_components(links).select("node", F.col("component").alias("into")))
-        return checkpointed(parts.join(sized(into), F.col("component") == F.col("node"), "left")
-                            .select("class", F.coalesce("into", "component").alias("component")))
+        into = stored(connected_components(links).select("node", F.col("component").alias("into")))
+        return stored(parts.join(sized(into), F.col("component") == F.col("node"), "left")
+                      .select("class", F.coalesce("into", "component").alias("component")))
 
     def between(links: DataFrame, parts: DataFrame) -> DataFrame:
         """Links of classes as links of their components."""
@@ -206,7 +205,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         """Postings of the lists that touch several components, with the length of their list."""
         now = lists.select("post", "class").join(sized(parts), "class")
         spread = now.groupBy("post").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-        return checkpointed(now.join(spread.filter("x <> y").select("post", "n"), "post"))
+        return stored(now.join(spread.filter("x <> y").select("post", "n"), "post"))
 
     ends = prefix.groupBy("post").agg(F.min("class").alias("lead"), F.max("class").alias("last"))
     star = prefix.join(ends, "post").select(F.inline(F.array(
@@ -232,7 +231,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = rows.drop("signature").join(sized(found), F.col("class") == F.col("node"), "left") \
         .withColumn("component", F.coalesce("component", "class"))
     firsts = rows.filter("n_shingles > 0").groupBy("component").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    rows = rows.join(sized(checkpointed(firsts.drop("n"))), "component", "left")
+    rows = rows.join(sized(stored(firsts.drop("n"))), "component", "left")
     first = F.when(F.col("n_shingles") > 0, F.coalesce("first", "id")).otherwise(F.col("id"))
     return rows.select("row_key", F.col("id").alias(id_col), "n_shingles", first.alias("component_id"),
                        F.col("id").eqNullSafe(first).alias("kept"), "component")
