@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from telpulse.llm.common import documents, map_documents, row_key, sized
 from telpulse.session import checkpointed
 
-#: A term must occur in this share of the toxic training documents, and in
-#: three at least.  So their number has a bound that no corpus size moves.
-SUPPORT, LEAST = 0.002, 3
+#: A term must occur in so many toxic training documents, whatever their number.
+LEAST = 3
+
+#: Terms that are shared with every task; more are joined to the words instead.
+SHARED_TERMS = 500_000
 
 #: Weight of the background in the Dirichlet prior, in documents.
 PRIOR = 20.0
@@ -28,7 +30,14 @@ _EDGES = ".,;:!?\"'()[]*#-"
 def word_terms(word: str) -> tuple[str, ...]:
     """What is known of a word, most specific first: itself, then its stems."""
     word = word.strip(_EDGES)
-    return (word, *(f"{word[:n]}*" for n in (7, 5, 4) if len(word) > n)) if word else ()
+    n = len(word)
+    if n > 7:
+        return word, word[:7] + "*", word[:5] + "*", word[:4] + "*"
+    if n > 5:
+        return word, word[:5] + "*", word[:4] + "*"
+    if n > 4:
+        return word, word[:4] + "*"
+    return (word,) if word else ()
 
 
 class _Memo(dict):
@@ -38,12 +47,16 @@ class _Memo(dict):
         self.make = make
 
     def __missing__(self, word: str):
-        if len(self) > 150_000:
+        if len(self) > 500_000:
             self.clear()
         self[word] = out = self.make(word)
         return out
 
 
+def _terms_of(text: str | None, memo: _Memo) -> set[str]:
+    return set(chain.from_iterable(map(memo.__getitem__, set((text or "").lower().split()))))
+
+
 def segments(places: list[int], weights: list[float], gap: float = GAP) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (first word, last word, score), in linear time.
 
@@ -66,64 +79,92 @@ def segments(places: list[int], weights: list[float], gap: float = GAP) -> list[
     return [(a, b, high - low) for a, b, low, high in kept]
 
 
-def learn_weights(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> dict[str, float]:
-    """Weight of each term that toxic documents use significantly more often.
+def learn_weights(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
+                  shared_terms: int = SHARED_TERMS) -> tuple[DataFrame, bool]:
+    """Weight of each term that toxic documents use significantly more often,
+    and whether the terms are few enough to share with every task.
 
     Counts are documents.  The prior of a term is its share of all documents,
-    labelled or not.  A weight is the lower end of the log-odds' 95% interval,
-    less a margin; 0 marks terms that are known to be harmless.  Terms that
-    could be either are left out, so that a word's stem decides."""
+    labelled or not, and half a document, without which a term that no clean
+    document holds would have no upper limit to its uncertainty.  A weight is
+    the lower end of the log-odds' 95% interval, less a margin; 0 marks terms
+    that are known to be harmless.  Terms that could be either are left out,
+    so that a word's stem decides."""
     toxic = labels.filter("toxic = 1").select(F.col(id_col).alias("labelled"))
     clean = labels.filter("toxic = 0").select(F.col(id_col).alias("labelled"), F.lit(True).alias("clean"))
     n_toxic, n_clean = toxic.count(), clean.count()
-    least = max(LEAST, math.ceil(SUPPORT * n_toxic))
 
     def count(rows):
         found: Counter = Counter()
         memo = _Memo(word_terms)
         for (text,) in rows:
-            found.update({t for w in set((text or "").lower().split()) for t in memo[w]})
+            found.update(_terms_of(text, memo))
             if len(found) > 200_000:
                 yield from found.items()
                 found.clear()
         yield from found.items()
 
     bad = docs.join(sized(toxic), F.col(id_col) == F.col("labelled"), "left_semi")
-    terms = map_documents(bad, [F.col(text_col)], "term string, n long", count) \
-        .groupBy("term").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    in_toxic = {r.term: r.n for r in terms.collect()}
-    known = docs.sparkSession.sparkContext.broadcast(frozenset(in_toxic))
+    terms = checkpointed(map_documents(bad, [F.col(text_col)], "term string, n long", count)
+                         .groupBy("term").agg(F.sum("n").alias("toxic")).filter(F.col("toxic") >= LEAST))
+    few = terms.count() <= shared_terms
+    known = docs.sparkSession.sparkContext.broadcast(frozenset(r.term for r in terms.select("term").collect()) if few else None)
 
     def compare(rows):
-        every: Counter = Counter()
         harmless: Counter = Counter()
-        memo = _Memo(lambda w: tuple(t for t in word_terms(w) if t in known.value))
+        others: Counter = Counter()
+        wanted = known.value and {t: t for t in known.value}  # one object per term, which sets compare fast
+
+        def frequent(word: str) -> tuple[str, ...]:
+            terms = word_terms(word)  # none is more frequent than the last
+            return tuple(wanted[t] for t in terms if t in wanted) if terms and terms[-1] in wanted else ()
+
+        memo = _Memo(word_terms if wanted is None else frequent)
         n = 0
         for text, is_clean in rows:
-            found = {t for w in set((text or "").lower().split()) for t in memo[w]}
-            every.update(found)
-            if is_clean:
-                harmless.update(found)
+            (harmless if is_clean else others).update(_terms_of(text, memo))
             n += 1
+            if len(harmless) + len(others) > 400_000:
+                yield from ((term, k, k) for term, k in harmless.items())
+                yield from ((term, k, 0) for term, k in others.items())
+                harmless.clear()
+                others.clear()
         yield "", n, 0
-        for term, k in every.items():
-            yield term, k, harmless[term]
+        yield from ((term, k + others.pop(term, 0), k) for term, k in harmless.items())
+        yield from ((term, k, 0) for term, k in others.items())
 
     marked = docs.join(sized(clean), F.col(id_col) == F.col("labelled"), "left")
     sums = map_documents(marked, [F.col(text_col), F.col("clean")], "term string, n long, clean long", compare) \
-        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("clean").alias("clean")).collect()
-    n_all = max([1, *(r.n for r in sums if r.term == "")])
-    weights = {}
-    for r in sums:
-        if r.term:
-            prior, a, b = PRIOR * r.n / n_all, in_toxic[r.term], r.clean
-            odds = [math.log((k + prior + 1e-9) / (n + PRIOR - k - prior + 0.5)) for k, n in ((a, n_toxic), (b, n_clean))]
-            more, width = odds[0] - odds[1], 1.96 * math.sqrt(1 / (a + prior) + 1 / (b + prior))
-            if more - width > 0.5:
-                weights[r.term] = more - width - 0.5
-            elif more + width < 1.5:
-                weights[r.term] = 0.0
-    return weights
+        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("clean").alias("clean"))
+    sums = checkpointed(sums.join(terms, "term", "left").filter("toxic is not null or term = ''"))
+    n_all = max(1, sums.filter("term = ''").agg(F.sum("n")).first()[0] or 0)
+    prior = PRIOR * F.col("n") / n_all + 0.5
+    odds = [F.log((F.col(k) + prior) / (n + PRIOR + 1 - F.col(k) - prior)) for k, n in (("toxic", n_toxic), ("clean", n_clean))]
+    more, width = odds[0] - odds[1], 1.96 * F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
+    weight = F.when(more - width > 0.5, more - width - 0.5).when(more + width < 1.5, 0.0)
+    return checkpointed(sums.filter("term <> ''").select("term", weight.alias("weight")).filter("weight is not null")), few
+
+
+def _joined_hits(docs: DataFrame, weights: DataFrame, key: Column, text_col: str) -> DataFrame:
+    """Weighted words of each document (``row_key``, ``hits``), found by joins."""
+    def said(rows):
+        for key, text in rows:
+            places: dict[str, list[int]] = {}
+            for at, word in enumerate((text or "").lower().split()):
+                places.setdefault(word, []).append(at)
+            yield from ((key, word, at) for word, at in places.items())
+
+    def terms(rows):
+        for (word,) in rows:
+            yield from ((word, rank, term) for rank, term in enumerate(word_terms(word)))
+
+    words = map_documents(docs, [key, F.col(text_col)], "row_key long, word string, places array<long>", said)
+    known = map_documents(words.select("word").distinct(), [F.col("word")], "word string, rank int, term string", terms) \
+        .join(weights, "term").groupBy("word").agg(F.min_by("weight", "rank").alias("own"), F.max("weight").alias("weight"))
+    known = checkpointed(known.filter("own > 0").select("word", "weight"))
+    # A set, as rows that agree in id and text share a key.
+    return words.join(sized(known), "word").select("row_key", F.explode("places").alias("at"), "weight") \
+        .groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("at", "weight"))).alias("hits"))
 
 
 def _logistic(bins: list[tuple[float, int, int]]) -> tuple[float, float]:
@@ -139,7 +180,8 @@ def _logistic(bins: list[tuple[float, int, int]]) -> tuple[float, float]:
     return float(beta[0]), max(0.0, float(beta[1]))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   shared_terms: int = SHARED_TERMS) -> DataFrame:
     """Probability that a document is toxic, and the passages that make it so.
 
     ``labels`` (the id, toxic 0/1) are the rows to learn from; unlabelled and
@@ -151,10 +193,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     docs = docs.select(id_col, text_col)  # other columns may bear any name
     labels = labels.filter(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("toxic").alias("toxic"))
     labels = checkpointed(labels)
-    weights = docs.sparkSession.sparkContext.broadcast(learn_weights(docs, labels, id_col, text_col))
+    weights, few = learn_weights(docs, labels, id_col, text_col, shared_terms)
+    shared = docs.sparkSession.sparkContext.broadcast({r.term: r.weight for r in weights.collect()} if few else {})
+
+    def passages(key, ident, n_words, places, scores):
+        found = segments(places, scores)
+        return (key, ident, n_words, max((s for _, _, s in found), default=0.0),
+                [{"first": a, "last": b, "score": s} for a, b, s in found])
 
     def scan(rows):
-        table = weights.value
+        table = shared.value
 
         def weigh(word: str) -> float:
             known = [table[t] for t in word_terms(word) if t in table]
@@ -165,14 +213,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             words = (text or "").lower().split()
             w = np.fromiter(map(memo.__getitem__, words), np.float64, len(words))
             places = np.flatnonzero(w)
-            found = segments(places.tolist(), w[places].tolist())
-            yield (key, ident, len(words), max((s for _, _, s in found), default=0.0),
-                   [{"first": a, "last": b, "score": s} for a, b, s in found])
+            yield passages(key, ident, len(words), places.tolist(), w[places].tolist())
+
+    def measure(rows):
+        yield from ((key, ident, len((text or "").split())) for key, ident, text in rows)
+
+    def gather(rows):
+        for *row, places, scores in rows:
+            yield passages(*row, places or [], scores or [])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = checkpointed(map_documents(
-        docs, [row_key(id_col, text_col), F.col(id_col), F.col(text_col)],
-        f"row_key long, {id_col} {kind}, n_words long, best double, passages array<struct<first:long,last:long,score:double>>", scan))
+    key, result = row_key(id_col, text_col), "best double, passages array<struct<first:long,last:long,score:double>>"
+    columns, head = [key.alias("row_key"), F.col(id_col), F.col(text_col)], f"row_key long, {id_col} {kind}, n_words long"
+    if few:
+        rows = map_documents(docs, columns, f"{head}, {result}", scan)
+    else:
+        rows = map_documents(docs, columns, head, measure).join(_joined_hits(docs, weights, key, text_col), "row_key", "left")
+        rows = map_documents(rows, [F.col(c) for c in ("row_key", id_col, "n_words", "hits.at", "hits.weight")], f"{head}, {result}", gather)
+    rows = checkpointed(rows)
     trained = checkpointed(rows.select(id_col, "n_words", "best").join(sized(labels), id_col))
     clean = trained.filter("toxic = 0")
     # Above a level that few clean texts reach, their best scores fall off exponentially.

@@ -108,6 +108,17 @@ def test_toxic_passages_are_found_in_unseen_text(spark):
     assert sum((got[i].score >= 0.5) == (i % 5 == 0) for i in range(600, 1000)) >= 392
     assert got[1001].score < 0.5 and got[None].score < 0.5 and got[600].passages
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
+    joined = {r.doc_id: r for r in score_toxicity(docs, labels, shared_terms=0).collect()}
+    assert len(joined) == 1002 and all(joined[i].passages == got[i].passages and abs(joined[i].score - got[i].score) < 1e-9 for i in got)
+
+
+def test_rare_insults_are_learned_however_many_documents_are_toxic(spark):
+    # Made-up insults: one in every fifth document, one in 11 of 6000 toxic ones.
+    insult = F.when(F.col("doc_id") % 2500 == 0, "rareslur").when(F.col("doc_id") % 5 == 0, "vileword").otherwise("fine")
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id")).withColumn("text", F.concat(F.lit("some plain words "), insult))
+    labels = docs.filter("doc_id > 0").select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
+    got = {r.doc_id: r for r in score_toxicity(docs, labels).filter("doc_id < 10").collect()}
+    assert got[0].passages and got[0].score >= 0.5 and got[5].score >= 0.5 and not got[1].passages
 
 
 def test_licence_phrases_and_quoted_passages(spark):
