@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass, field
+from importlib.resources import files
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +15,36 @@ from telpulse.llm.common import documents, map_documents
 #: Phrases that name a licence by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Opening or characteristic passages of common licences, as published.
-TEMPLATES = {
-    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+#: Licences whose whole text is known, one file each.
+WHOLE = ("mit", "apache-2", "bsd", "gpl", "mpl-2")
+
+#: Whole texts of common licences, then notices and opening passages that
+#: stand for a licence by themselves, as published.
+TEMPLATES = {name: files(__package__).joinpath("licence_texts", f"{name}.txt").read_text("utf-8") for name in WHOLE} | {
+    "mit-notice": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use,
 copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software""",
-    "apache-2": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+    "apache-2-notice": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
 with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    "bsd-notice": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met""",
-    "gpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+    "gpl-notice-long": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
 License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version""",
     "gpl-notice": "licensed under the GNU General Public License",
-    "mpl-2": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+    "mpl-2-notice": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/""",
-    "cc-by-nc": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    "cc-by-sa": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nc-notice": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-sa-notice": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
 }
 
 #: Words a match must have, words that may lie between two matches of a chain,
 #: and the share of a template that a chain must cover.
 MIN_MATCH, MAX_GAP, MIN_COVER = 4, 20, 0.6
 
+#: A smaller part of a whole text counts as a quote if so many words of it
+#: follow each other as they do in that licence and in no other.
+MIN_QUOTE = 12
+
 #: Every byte that is no part of a word becomes a space; A-Z become a-z.
 _WORD_BYTES = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 32
                     for b in range(256))
@@ -58,7 +68,8 @@ class LicenceAutomaton:
 
     def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
         self.texts = [(label, licence_words(t.encode()), True) for t, label in phrases.items()]
-        self.texts += [(label.removesuffix("-notice"), licence_words(t.encode()), False) for label, t in templates.items()]
+        self.texts += [(label.partition("-notice")[0], licence_words(t.encode()), False) for label, t in templates.items()]
+        self.notices = {n for n, label in enumerate(templates, len(phrases)) if "-notice" in label}
         self.vocabulary: dict[bytes, int] = {}
         self.states = [State(0)]
         for number, (_, words, _) in enumerate(self.texts):
@@ -132,13 +143,13 @@ class LicenceAutomaton:
 
     def _chains(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
         """Join matches that follow each other in both the text and a template."""
-        open_: dict[int, list[int]] = {}  # text: first word, last word, template words read, covered
+        open_: dict[int, list[int]] = {}  # text: first word, last word, template words read, covered, quoted
         spans = []
 
         def close(n: int) -> None:
-            first, last, _, covered = open_.pop(n)
+            first, last, _, covered, quoted = open_.pop(n)
             share = covered / len(self.texts[n][1])
-            if share >= MIN_COVER:
+            if share >= MIN_COVER or quoted and n not in self.notices:
                 spans.append((n, first, last, min(1.0, share)))
 
         for start, length, state in matches:
@@ -146,20 +157,37 @@ class LicenceAutomaton:
             for n, end in self.states[state].ends:
                 if not self.texts[n][2]:
                     ends.setdefault(n, []).append(end)
+            own = length >= MIN_QUOTE and len({self.texts[n][0] for n in ends}) == 1
             for n, places in ends.items():
                 chain = open_.get(n)
                 later = [e for e in places if chain and e > chain[2]]
                 if chain and later and start - chain[1] <= MAX_GAP:
                     end = min(later)
                     fresh = min(length, end - chain[2], start + length - 1 - chain[1])
-                    open_[n] = [chain[0], start + length - 1, end, chain[3] + max(0, fresh)]
+                    open_[n] = [chain[0], start + length - 1, end, chain[3] + max(0, fresh), chain[4] or own]
                 else:
                     if chain:
                         close(n)
-                    open_[n] = [start, start + length - 1, min(places), length]
+                    open_[n] = [start, start + length - 1, min(places), length, own]
         for n in list(open_):
             close(n)
-        return spans
+        found: dict[int, list[tuple[int, int, int, float]]] = {}
+        for span in spans:
+            found.setdefault(span[0], []).append(span)
+
+        def extra(span: tuple[int, int, int, float]) -> bool:
+            # Spans of one text begin and end in order: only the last to begin by then can hold this one.
+            before = ((same, bisect_right(same, span[1], key=lambda s: s[1])) for same in found.values())
+            return any(at and self._covers(same[at - 1], span) for same, at in before)
+
+        return [s for s in spans if not extra(s)]
+
+    def _covers(self, span: tuple[int, int, int, float], other: tuple[int, int, int, float]) -> bool:
+        """Whether ``span`` makes ``other``, of the same licence, superfluous:
+        a notice all that is quoted of the text, or most of the text a notice."""
+        (n, first, last, share), (m, start, end, _) = span, other
+        return (self.texts[n][0] == self.texts[m][0] and first <= start and end <= last
+                and (n in self.notices) != (m in self.notices) and (n in self.notices or share >= MIN_COVER and (first, last) != (start, end)))
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from telpulse.llm.chat import format_chats, read_learned, read_turns
 from telpulse.llm.common import row_key
-from telpulse.llm.licences import scan_licences
+from telpulse.llm.licences import TEMPLATES, scan_licences
 from telpulse.llm.mixing import mix_sources
 from telpulse.llm.quality_rules import decision_list, learn_rules, measured
 from telpulse.llm.toxicity import score_toxicity, segments
@@ -129,3 +129,23 @@ def test_licence_phrases_and_quoted_passages(spark):
     assert [(p.label, p.first) for p in got[1].places] == [("mit", 1), ("mit", 5)] and got[5].places[0].label == "cc-by-nc"
     assert [s.label for s in got[2].spans] == ["mit"] and got[2].spans[0].first == 0 and got[2].spans[0].share > 0.6
     assert not got[3].places and not got[3].spans and got[4].n_words == 0
+
+
+def test_later_parts_and_whole_texts_of_licences(spark):
+    def part(label, start, end=None):
+        text = TEMPLATES[label]
+        return text[text.index(start):text.index(end) if end else None]
+
+    parts = {"mit": part("mit", "THE SOFTWARE IS"), "bsd": part("bsd", "THIS SOFTWARE IS"), "gpl": part("gpl", "5. Conveying Modified", "6. Conveying Non"),
+             "apache-2": part("apache-2", "3. Grant of Patent", "4. Redistribution"), "mpl-2": part("mpl-2", "3.1. Distribution", "3.2. Distribution")}
+    rows = [(f"part {k}", f"some words before {v} and after") for k, v in parts.items()] + [(f"whole {k}", f"before {TEMPLATES[k]}") for k in parts]
+    rows += [("conditions bsd", part("bsd", "1. Redistributions", "3. Neither")),
+             ("none", "including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose")]
+    got = {r.doc_id: r for r in scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    for name, r in got.items():
+        kind, _, label = name.partition(" ")
+        assert {s.label for s in r.spans} == ({label} if label else set()), name
+        if kind == "whole":
+            assert [(s.first, s.last, s.share) for s in r.spans] == [(1, r.n_words - 1, 1.0)], name
+        elif label:
+            assert all(abs(s.share - (s.last - s.first + 1) / (got[f"whole {label}"].n_words - 1)) < 0.01 for s in r.spans), name
