@@ -137,7 +137,7 @@ def curve_points(scored: DataFrame) -> DataFrame:
     totals = scored.agg(F.sum("label").alias("p"), F.sum(1 - F.col("label")).alias("n"))
     points = points.withColumns({"_tot_p": totals.select("p").scalar(), "_tot_n": totals.select("n").scalar()})
     return points.select(
-        "score", F.col("tp").cast("long").alias("tp"), F.col("fp").cast("long").alias("fp"),
+        F.col("score").alias("threshold"), F.col("tp").cast("long").alias("tp"), F.col("fp").cast("long").alias("fp"),
         F.when(F.col("_tot_p") > 0, F.col("tp") / F.col("_tot_p")).alias("tpr"),
         F.when(F.col("_tot_n") > 0, F.col("fp") / F.col("_tot_n")).alias("fpr"),
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"))

@@ -13,7 +13,7 @@ truth AS (
   SELECT DISTINCT ban, upper(trim(prod_typ_cd)) AS product FROM product_instances t
   WHERE CAST(actvn_ts AS DATE) BETWEEN DATE '2024-05-02' AND DATE '2024-06-30'
     AND NOT EXISTS (SELECT 1 FROM h WHERE h.ban = t.ban AND h.product = upper(trim(t.prod_typ_cd)))),
-ev AS (SELECT DISTINCT ban FROM truth WHERE ban IN (SELECT ban FROM holders)),
+ev AS (SELECT DISTINCT ban FROM truth),
 hits AS (SELECT r.ban, r.position FROM rec r JOIN truth t ON t.ban = r.ban AND t.product = r.product),
 pos AS (SELECT * FROM (VALUES (1), (2), (3)) v(position))
 SELECT CAST(p.position AS INTEGER) AS position, (SELECT count(*) FROM ev) AS n_accounts,

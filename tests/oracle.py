@@ -12,7 +12,8 @@ import pandas as pd
 
 TABLES = ("billing_accounts", "product_instances", "deactivations", "bill_documents",
           "bill_charges", "call_sessions", "web_hits", "campaign_contacts",
-          "propensity_scores", "offer_rules", "price_grid")
+          "propensity_scores", "offer_rules", "price_grid", "order_items", "payments",
+          "sim_records", "security_records", "code_lists")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:

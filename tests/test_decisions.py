@@ -1,21 +1,57 @@
 """Published ranking: integrity on real tables, and the checks catch faults."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from telpulse.plans import decisions
+from telpulse.plans import decisions, offers
+from tests.schemas import SCHEMAS
 
 
 def test_published_ranking_passes_its_checks(spark, sf001):
-    ranked = decisions.offer_ranking(spark, sf001)
+    ranked = decisions.publish_ranking(spark, sf001).cache()
     assert ranked.count() > 0
     checks = {r["check_name"]: r for r in decisions.ranking_checks(ranked).collect()}
     assert set(checks) == {"rank_gapless", "rank_untied", "offer_once", "one_population"}
     assert all(r["passed"] for r in checks.values())
-    tiers = (ranked.where((F.col("category") == "Online Security") & (F.col("subcategory") == "Tier"))
-             .groupBy("ban").count().where(F.col("count") > 1).count())
+    tiers = ranked.where(F.col("category") == "Online Security").groupBy("ban").count().where(F.col("count") > 1).count()
     assert tiers == 0
 
 
+def test_ranking_holds_the_renewal_ladder_and_every_eligible_offer(spark, sf001):
+    ranked = decisions.offer_ranking(spark, sf001).cache()
+    assert ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ranked.schema) == SCHEMAS["offer_ranking"]
+    base = offers.renewal_base(spark, sf001).select("ban", "days_to_contract_end")
+    ladder = offers.renewal_offers_digital(spark, sf001).join(base, "ban").collect()
+    end = {1: (11, 0.5), 2: (21, 0.5), 3: (31, 991.0)}
+    want = {(r.ban, f"RNW{r.offer_no}", "Re-contracting" if r.days_to_contract_end is None else "Renewal", *end[r.offer_no],
+             r.valid_from, r.valid_to) for r in ladder}
+    got = {(r.ban, r.offer_code, r.digital_category, r.rk, r.preference, r.valid_from, r.valid_to)
+           for r in ranked.where("digital_category is not null").collect()}
+    assert got == want and {w[2] for w in want} == {"Re-contracting", "Renewal"}
+    eligible = offers.offer_eligibility(spark, sf001).where("category <> 'Online Security'").select("ban", "ncid", "rk")
+    assert eligible.exceptAll(ranked.select("ban", "offer_code", "rk")).count() == 0
+
+
+def test_interest_in_a_campaign_code_moves_the_offers_it_stands_for(spark):
+    # made-up offers, responses and codes
+    day = dt.date(2024, 6, 1)
+    eligible = spark.createDataFrame(
+        [(b, 7, n, "EXISTING", c, "Upgrade", rk, day, day) for b in (1, 2) for n, c, rk in
+         (("A", "TV", 1), ("B", "Internet", 2), ("C", "Bundle", 3), ("D", "Online Security", 5), ("E", "Online Security", 4))],
+        offers.ELIGIBLE)
+    weighted = spark.createDataFrame([(1, "ttv_prop_v1", 2), (1, "hsia_prop_v2", 1)], "ban long, model_id string, product_rank int")
+    flags = spark.createDataFrame([(1, " x-c", 1, 0), (1, "X-A", 0, 1), (2, "X-C", 0, 0), (2, "OTHER", 1, 0)],
+                                  "ban long, offer_code string, highly_interested int, not_interested int")
+    codes = spark.createDataFrame([("OFFER", "X-C ", "C"), ("OFFER", "x-c", "C"), ("OFFER", "X-A", "A"), ("AREA", "OTHER", "B")],
+                                  "code_typ_cd string, code string, ncid string")
+    none = spark.createDataFrame([], "ban long, offer_code string, digital_category string, preference double, rk int, "
+                                     "valid_from date, valid_to date, cust_id long, promo_seg string, category string, subcategory string")
+    ranked = decisions.rank_offers(eligible, weighted, decisions.interest_by_offer(flags, codes), none).orderBy("ban", "ranking")
+    assert [(r.ban, r.offer_code, r.preference) for r in ranked.collect()] == [
+        (1, "C", 0), (1, "B", 1), (1, "E", 99), (1, "A", 999), (2, "A", 99), (2, "B", 99), (2, "C", 99), (2, "E", 99)]
+
+
 def test_checks_catch_a_broken_ranking(spark):
     # made-up ranking rows: account 1 has a gap, 2 a tie (which also leaves a
     # gap at the top), 3 an offer twice, 4 two populations; null key rows
@@ -25,7 +61,7 @@ def test_checks_catch_a_broken_ranking(spark):
             (3, "EXISTING", "A", 1), (3, "EXISTING", "A", 2),
             (4, "EXISTING", "A", 1), (4, "MOBILE_ONLY", "B", 2),
             (None, "EXISTING", "A", 1), (5, "PENDING_ORDER", "C", 1)]
-    df = spark.createDataFrame(rows, "ban long, promo_seg string, ncid string, ranking int")
+    df = spark.createDataFrame(rows, "ban long, promo_seg string, offer_code string, ranking int")
     got = {r["check_name"]: (r["n_checked"], r["n_failed"], r["passed"]) for r in decisions.ranking_checks(df).collect()}
     assert got["rank_gapless"] == (6, 2, False)
     assert got["rank_untied"] == (6, 1, False)
@@ -41,12 +77,12 @@ def test_dashboard_shares_add_up_per_offer_and_channel(spark, sf001):
     base = eligibility_base(t.product_instances, t.billing_accounts)
     board = decisions.dashboard(ranked, base, catalog_flatten(t.offer_rules)).toPandas()
     assert len(board) > 0
-    sums = board.groupby(["ncid", "channel"])["share"].sum()
+    sums = board.groupby(["offer_code", "channel"])["share"].sum()
     assert ((sums - 1).abs() < 1e-9).all()
-    per_offer = ranked.groupBy("ncid").count().toPandas().set_index("ncid")["count"]
-    counted = board.groupby(["ncid", "channel"])["n_accounts"].sum()
-    for (ncid, _), n in counted.items():
-        assert n == per_offer[ncid]
+    per_offer = ranked.groupBy("offer_code").count().toPandas().set_index("offer_code")["count"]
+    counted = board.groupby(["offer_code", "channel"])["n_accounts"].sum()
+    for (offer, _), n in counted.items():
+        assert n == per_offer[offer]
     assert set(board["rank_bucket"]) <= {"1", "2-3", "4+"}
 
 

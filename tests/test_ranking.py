@@ -40,3 +40,9 @@ def test_null_category_matches_itself(spark):
 def test_no_account_has_both_labels(spark, sf001):
     spine = spine_of(Tables(spark, sf001))
     assert spine.groupBy("ban").agg(F.countDistinct("label").alias("n")).filter("n > 1").count() == 0
+
+
+def test_quantiles_of_any_group_column(spark):
+    for name in ("_g", "_of", "_v", "n_"):
+        df = spark.createDataFrame([(1, 1.0), (1, 3.0), (None, 5.0)], f"{name} int, value double")
+        assert {tuple(r) for r in exact_quantiles(df, name, "value", [0.5]).collect()} == {(1, 0.5, 2.0, 2), (None, 0.5, 5.0, 1)}
