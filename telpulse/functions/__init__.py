@@ -5,13 +5,13 @@ whole-stage code generation.
 """
 
 from telpulse.functions.text import (code, trim_upper, code_or_unknown, ebill_flag, postal_prefix,
-                                     normalize_text, url_path, url_page)
+                                     normalize_text, url_path, url_page, extract_nth)
 from telpulse.functions.dates import (month_start, contract_end_date, parse_validity_ts, business_date,
                                       OPEN_END_DATE, BAD_DATE)
 from telpulse.functions.kv import kv_value, kv_long_or_zero, kv_double, kv_bad_entries
 
 __all__ = [
     "code", "trim_upper", "code_or_unknown", "ebill_flag", "postal_prefix", "normalize_text",
-    "url_path", "url_page", "month_start", "contract_end_date", "parse_validity_ts", "business_date",
+    "url_path", "url_page", "extract_nth", "month_start", "contract_end_date", "parse_validity_ts", "business_date",
     "OPEN_END_DATE", "BAD_DATE", "kv_value", "kv_long_or_zero", "kv_double", "kv_bad_entries",
 ]

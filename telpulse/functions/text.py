@@ -53,3 +53,9 @@ def url_path(c) -> Column:
 def url_page(c) -> Column:
     """A page identity: the whole URL up to '?', lower-cased."""
     return F.lower(F.regexp_extract(_col(c), r"^[^?]*", 0))
+
+
+def extract_nth(c, pattern: str, n: int, group: int = 1, dtype: str = "string") -> Column:
+    """Group ``group`` of the ``n``-th match (from 1) of a pattern, as ``dtype``;
+    null without that many matches or if it doesn't fit the type."""
+    return F.get(F.regexp_extract_all(_col(c), F.lit(pattern), F.lit(group)), F.lit(n - 1)).try_cast(dtype)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +44,20 @@ def sized(df: DataFrame, most: int = 200_000) -> DataFrame:
     Larger tables are left to a shuffled join.  ``df`` is counted, so pass a
     checkpointed or cheap frame of a few narrow columns."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def match_any_key(rows: DataFrame, known: DataFrame, owner: str, keys: Mapping[str, Column]) -> DataFrame:
+    """(owner, then 0 or 1 per key): by which of several keys an owner's rows
+    agree with a row of ``known``.
+
+    ``keys`` gives each key's expression over both tables; nulls match nothing.
+    Each key has a join of its own, over distinct values: a join on "this or
+    that key" would compare every row with every other."""
+    found = None
+    for name, key in keys.items():
+        values = known.select(key.alias("_key")).where(F.col("_key").isNotNull()).distinct()
+        hit = rows.select(owner, key.alias("_key")).distinct().join(values, "_key", "left_semi").select(owner, F.lit(name).alias("_by"))
+        found = hit if found is None else found.unionByName(hit)
+    flags = found.groupBy(owner).agg(*[F.max((F.col("_by") == name).cast("int")).alias(name) for name in keys])
+    return (rows.select(owner).distinct().join(flags, owner, "left")
+            .select(owner, *[F.coalesce(name, F.lit(0)).alias(name) for name in keys]))

@@ -8,8 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telpulse.functions import code_or_unknown
-from telpulse.plans.common import active_instances, churn_labels, d, latest_bills, version_asof
+from telpulse.functions import code_or_unknown, trim_upper
+from telpulse.plans.common import active_instances, churn_labels, complete_snapshot, d, latest_bills, version_asof
 from telpulse.sources.tables import Tables
 
 
@@ -86,3 +86,38 @@ def monthly_panel(spark: SparkSession, root: str) -> DataFrame:
     """January 2024 active cohort followed monthly through June 2024."""
     t = Tables(spark, root)
     return month_panel(t.product_instances, t.bill_documents, d("2024-01-01"), d("2024-01-01"), d("2024-06-01"))
+
+
+def movement(pi: DataFrame) -> DataFrame:
+    """Opening base, gained, returned and lost accounts and closing base per
+    product and snapshot, up to the newest complete one; 'ALL' is any product.
+
+    An account's snapshots with a product are looked at in order: one without
+    the snapshot before it is a gain or a return, one without the snapshot
+    after it a loss there.  Each holding adds to its own snapshot and to the
+    next, and no snapshot is joined to another."""
+    dates = pi.select("snap_dt").distinct().where(F.col("snap_dt") <= complete_snapshot(pi).select("snap_dt").scalar())
+    number = dates.withColumn("_k", F.row_number().over(Window.orderBy("snap_dt")))  # a row per month
+    product = F.explode(F.array(trim_upper("prod_typ_cd"), F.lit("ALL")))
+    held = (pi.where(trim_upper("stat_cd").isin("A", "S")).join(F.broadcast(number), "snap_dt")
+            .select("ban", product.alias("product"), "_k").where(F.col("product").isNotNull()).distinct())
+    order = Window.partitionBy("ban", "product").orderBy("_k")
+    before, after = F.lag("_k").over(order), F.lead("_k").over(order)
+    steps = held.select("product", "_k", before.alias("_before"), after.alias("_after"))
+    now = F.struct(F.col("_k").alias("_k"), F.lit(0).alias("opening"), F.col("_before").isNull().cast("int").alias("gained"),
+                   (F.col("_before") < F.col("_k") - 1).cast("int").alias("returned"), F.lit(0).alias("lost"), F.lit(1).alias("closing"))
+    then = F.struct((F.col("_k") + 1).alias("_k"), F.lit(1).alias("opening"), F.lit(0).alias("gained"), F.lit(0).alias("returned"),
+                    (~F.col("_after").eqNullSafe(F.col("_k") + 1)).cast("int").alias("lost"), F.lit(0).alias("closing"))
+    counts = ("opening", "gained", "returned", "lost", "closing")
+    sums = (steps.select("product", F.explode(F.array(now, then)).alias("_s")).groupBy("product", "_s._k")
+            .agg(*[F.sum(F.coalesce(f"_s.{c}", F.lit(0))).alias(c) for c in counts]))
+    # A product given up by everybody keeps its row on later snapshots.
+    known = sums.groupBy("product").agg(F.min("_k").alias("_first"))
+    last = number.agg(F.max("_k")).scalar()
+    rows = known.select("product", F.explode(F.sequence(F.col("_first"), F.greatest(last, F.col("_first")))).alias("_k")).join(F.broadcast(number.where("_k > 1")), "_k")
+    return rows.join(sums, ["product", "_k"], "left").select("snap_dt", "product", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def subscriber_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly change in subscribers per product."""
+    return movement(Tables(spark, root).product_instances)

@@ -8,11 +8,13 @@ before any shuffle on the account."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telpulse.functions import url_page, url_path
-from telpulse.plans.common import active_spine
+from telpulse.plans.common import active_spine, d
 from telpulse.sources.tables import Tables
 
 
@@ -174,3 +176,35 @@ def daily_reach(hits: DataFrame, lg_k: int = 14) -> DataFrame:
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Approximate daily visitors and accounts over the whole hit table."""
     return daily_reach(Tables(spark, root).web_hits)
+
+
+def stitched_browsing(hits: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Browsing per account from ``first`` to ``last``, anonymous hits included.
+
+    A visitor belongs to every account it logged in to on a day, and its hits
+    without an account count for each of them.  Authorisation pages prove the
+    login but are not browsing.  Hits are summed per visitor, day and account
+    before visitors meet their accounts, so a crawler is one row a day."""
+    url = F.lower("page_url")
+    browsed = ~(url.contains("authorization") | url.contains("/oauth"))
+    internet = (url.contains("internet") | url.contains("fibre")) & ~url.contains("mobile-internet")
+    within = F.col("event_ts").between(F.lit(first).cast("timestamp_ntz"), F.lit(last + dt.timedelta(1)).cast("timestamp_ntz"))
+
+    def count(c):
+        return F.count_if(browsed & c)
+    daily = (unique_hits(hits.where(within), ["visitor_uuid", "ban", "event_ts", "page_url"])
+             .groupBy("visitor_uuid", F.to_date("event_ts").alias("day"), "ban")
+             .agg(count(F.lit(True)).alias("hits"), count(internet).alias("internet_hits"), count(url.contains("/tv")).alias("tv_hits"))
+             .where(F.col("day") <= F.lit(last)))
+    logins = daily.where(F.col("ban").isNotNull()).select("visitor_uuid", "day", "ban")
+    anonymous = daily.where(F.col("ban").isNull()).drop("ban").join(logins, ["visitor_uuid", "day"])
+    known = daily.where(F.col("ban").isNotNull()).withColumn("anonymous_hits", F.lit(0))
+    both = known.unionByName(anonymous.withColumn("anonymous_hits", F.col("hits"))).where(F.col("hits") > 0)
+    sums = [F.sum(c).alias(c) for c in ("hits", "anonymous_hits", "internet_hits", "tv_hits")]
+    return (both.groupBy("ban", "visitor_uuid").agg(*sums)
+            .groupBy("ban").agg(F.count("visitor_uuid").alias("visitors"), *sums))
+
+
+def web_account_stitching(spark: SparkSession, root: str) -> DataFrame:
+    """90 days of browsing per account, with the hits before its visitors logged in."""
+    return stitched_browsing(Tables(spark, root).web_hits, d("2024-04-02"), d("2024-06-30"))
