@@ -1,4 +1,5 @@
-"""Accounts: the version valid on a date, the neighbourhood they lie in, and
+"""Accounts: the version valid on a date, the neighbourhood they lie in, those
+connected with one another, and
 those already known as home security customers."""
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telpulse.functions import postal_prefix, trim_upper
+from telpulse.operators.components import connected_groups, shared_key_links
 from telpulse.operators.dedup import latest_per_key
 from telpulse.operators.joins import match_any_key
 from telpulse.plans.common import active_spine, d, version_asof
@@ -66,3 +68,20 @@ def alarm_universe_match(spark: SparkSession, root: str) -> DataFrame:
     """Accounts that security offers can leave out."""
     t = Tables(spark, root)
     return known_security_accounts(t.billing_accounts, t.product_instances)
+
+
+def account_groups(ba: DataFrame, sims: DataFrame) -> DataFrame:
+    """Accounts connected through shared customers or SIM cards, over any number
+    of other accounts, with the lowest account and the size of their group."""
+    holders = sims.where(F.col("rec_knd_cd") == "HOLDER")
+    links = shared_key_links(ba, "ban", "cust_id").unionByName(shared_key_links(holders, "ban", "imsi_num"))
+    groups = connected_groups(links).withColumnRenamed("node", "ban")
+    accounts = ba.select("ban").unionByName(holders.select("ban")).where(F.col("ban").isNotNull()).distinct()
+    placed = accounts.join(groups, "ban", "left").select("ban", F.coalesce("group", "ban").alias("group_id"))
+    return placed.join(placed.groupBy("group_id").agg(F.count("*").alias("n_accounts")), "group_id").select("ban", "group_id", "n_accounts")
+
+
+def linked_account_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Households of accounts, so that campaigns can treat each as one."""
+    t = Tables(spark, root)
+    return account_groups(t.billing_accounts, t.sim_records)

@@ -8,14 +8,17 @@ left-joined, so the assembled table keeps exactly the spine's rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telpulse.functions import code_or_unknown, contract_end_date
 from telpulse.plans.billing import billing_stats, charge_pivot
 from telpulse.plans.calls import call_stats
-from telpulse.plans.common import PRODUCT_TYPES, active_instances, version_asof
+from telpulse.plans.common import (PRODUCT_TYPES, active_instances, active_spine, complete_snapshot, on_complete_snapshot,
+                                   version_asof)
+from telpulse.plans.products import product_mix
 from telpulse.plans.web import trailing_counts, url_flags
+from telpulse.session import checkpointed, scratch_path
 from telpulse.sources.tables import Tables
 
 CATEGORICAL = ("province", "cr_risk_txt", "ebill_ind", "lang_cd", "pay_mthd_cd")
@@ -153,3 +156,35 @@ def numeric_features(df: DataFrame, exclude=()) -> list[str]:
     skip = {"ban", "ref_dt", "cust_id", "label", "label_dt", "split_type", *exclude}
     return [f.name for f in df.schema.fields
             if f.name not in skip and f.dataType.typeName() in ("double", "long", "integer", "decimal")]
+
+
+def serving_features(t: Tables) -> DataFrame:
+    """Codes, bills, calls, web visits and products of every active account on
+    the newest complete snapshot, as of that date.
+
+    Each family has a row for every account, whatever its facts."""
+    snapshot = on_complete_snapshot(t.product_instances)
+    spine = checkpointed(active_spine(snapshot))
+    families = [
+        version_asof(spine, t.billing_accounts).select("ban", "ref_dt", "cust_id", "province", "cr_risk_txt"),
+        billing_stats(spine, t.bill_documents).select("ban", "ref_dt", "n_months", "bill_mean", "bill_std"),
+        call_stats(spine, t.call_sessions).select("ban", "ref_dt", "n_sessions", "talk_mean"),
+        trailing_counts(spine, t.web_hits).select("ban", "ref_dt", "hits_7", "hits_30", "hits_90"),
+        product_mix(snapshot, t.billing_accounts).select("ban", "ref_dt", "n_products", "new_30d")]
+    out = spine
+    for family in families:
+        out = out.join(family, ["ban", "ref_dt"], "left")
+    return out
+
+
+def churn_serving_features(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Build the serving features and store them in the feature table, which is
+    partitioned by mode and date.  Running it again replaces the serving rows
+    of that date; other dates and training rows stay."""
+    table = table or scratch_path(spark, "feature_table")
+    rows = serving_features(Tables(spark, root)).withColumn("mode", F.lit("serving"))
+    schema = rows.schema
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mode", "ref_dt").parquet(table)
+    stored = spark.read.schema(schema).parquet(table).where(F.col("mode") == "serving")
+    return stored.where(F.col("ref_dt") == complete_snapshot(Tables(spark, root).product_instances).select("snap_dt").scalar()).select(
+        *[c for c in schema.names if c != "mode"])
