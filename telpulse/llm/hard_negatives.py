@@ -6,6 +6,8 @@ in place of eight.  All additions are exact, whatever their order."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -42,13 +44,14 @@ class _Search:
         self.vectors = stacked(anchors.column("vector"))
         self.lists = Shortlists(len(self.ids) * lists, k)
 
-    def add(self, candidates: pa.RecordBatch) -> None:
+    def add(self, candidates: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for at in range(0, candidates.num_rows, 4096):
             tile = candidates.slice(at, 4096)
             ids, labels, vectors = tile.column("id").to_numpy(), tile.column("label").to_numpy(), stacked(tile.column("vector")).T
             for a in range(0, len(self.ids), 1024):
                 some = np.arange(a, min(a + 1024, len(self.ids)))
                 self.take(some, multiply(self.vectors[some], vectors), self.labels[some][:, None] == labels, ids)
+        return iter(())
 
 
 class _Positives(_Search):
@@ -58,9 +61,9 @@ class _Positives(_Search):
     def take(self, some, scores, same, ids):
         self.lists.add_table(some, scores, same & (self.ids[some][:, None] != ids), ids)
 
-    def result(self) -> pa.RecordBatch:
+    def result(self) -> Iterator[pa.RecordBatch]:
         found = self.lists
-        return pa.RecordBatch.from_pydict({"anchor_id": self.ids[found.owner], "positive_id": found.ident, "positive_score": found.score})
+        yield pa.RecordBatch.from_pydict({"anchor_id": self.ids[found.owner], "positive_id": found.ident, "positive_score": found.score})
 
 
 def _percent(x: np.ndarray, share: int) -> np.ndarray:
@@ -84,9 +87,9 @@ class _Negatives(_Search):
             inside = ~same & (scores >= self.least[some, i][:, None]) & (scores <= self.most[some, i][:, None])
             self.lists.add_table(some * self.count + i, scores, inside & (i < self.known[some])[:, None], ids)
 
-    def result(self) -> pa.RecordBatch:
+    def result(self) -> Iterator[pa.RecordBatch]:
         found = self.lists
-        return pa.RecordBatch.from_pydict({"anchor_id": self.ids[found.owner // self.count], "place": found.owner % self.count + 1,
+        yield pa.RecordBatch.from_pydict({"anchor_id": self.ids[found.owner // self.count], "place": found.owner % self.count + 1,
                                            "negative_id": found.ident, "negative_score": found.score})
 
 

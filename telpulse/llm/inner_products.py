@@ -10,6 +10,8 @@ pairs whose bound reaches the shortlist are scored, in whole numbers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,7 +60,7 @@ class _Search:
         rotated = exact @ self.rotation
         return exact, rotated[:, :self.head], np.linalg.norm(rotated, axis=1), np.linalg.norm(rotated[:, self.head:], axis=1)
 
-    def add(self, candidates: pa.RecordBatch) -> None:
+    def add(self, candidates: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for at in range(0, candidates.num_rows, 4096):
             tile = candidates.slice(at, 4096)
             ids, (exact, rotated, length, rest) = tile.column("id").to_numpy(), self.measured(tile)
@@ -77,6 +79,7 @@ class _Search:
                 score = np.einsum("ij,ij->i", self.exact[row], exact[column])
                 good = (score >= self.lists.floor[row]) & (self.ids[row] != ids[column])
                 self.lists.add(row[good], score[good], ids[column[good]])
+        return iter(())
 
     @staticmethod
     def scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -85,9 +88,9 @@ class _Search:
             return (a.astype(float) @ b.T.astype(float)).astype(np.int64)
         return a @ b.T
 
-    def result(self) -> pa.RecordBatch:
+    def result(self) -> Iterator[pa.RecordBatch]:
         found = self.lists
-        return pa.RecordBatch.from_pydict({"query_id": self.ids[found.owner], "vec_id": found.ident, "score": found.score})
+        yield pa.RecordBatch.from_pydict({"query_id": self.ids[found.owner], "vec_id": found.ident, "score": found.score})
 
 
 def top_inner_products(vectors: DataFrame, k: int, is_query: str = "true") -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telpulse.operators.cells import Search, stream_cells
+
 
 def embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
@@ -69,14 +70,6 @@ class Shortlists:
         self.add(owners[row], scores[row, column], idents[column])
 
 
-class Search(Protocol):
-    """What happens in one cell: made from its queries, fed with its candidates."""
-
-    def add(self, candidates: pa.RecordBatch) -> None: ...
-
-    def result(self) -> pa.RecordBatch: ...
-
-
 def meet(queries: DataFrame, candidates: DataFrame, blocks: int, parts: int,
          search: Callable[[pa.RecordBatch], Search], schema: str) -> DataFrame:
     """Show every query to every candidate of its ``group``, in cells.
@@ -95,30 +88,7 @@ def meet(queries: DataFrame, candidates: DataFrame, blocks: int, parts: int,
         .withColumns({"side": F.lit(1), "part": F.pmod("part", F.lit(parts)), "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})
     rows = asked.unionByName(shown, allowMissingColumns=True).withColumn("cell", cell.cast("int")).drop("group", "block", "part")
     cells = (groups + 1) * blocks * parts
-    rows = rows.repartitionById(cells, F.col("cell")).sortWithinPartitions("cell", "side", "place")
-
-    def run(batches):
-        here, held, found = None, [], None
-        for batch in batches:
-            at = np.stack([batch.column(c).to_numpy() for c in ("cell", "side")])
-            cuts = [0, *(np.flatnonzero((at[:, 1:] != at[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-            for a, b in zip(cuts, cuts[1:]):
-                if a == b:
-                    continue
-                if at[0, a] != here:
-                    if found:
-                        yield found.result()
-                    here, held, found = at[0, a], [], None
-                if at[1, a] == 0:
-                    held.append(batch.slice(a, b - a))
-                elif held or found:
-                    found = found or search(pa.concat_batches(held))
-                    held = []
-                    found.add(batch.slice(a, b - a))
-        if found:
-            yield found.result()
-
-    return rows.mapInArrow(run, schema)
+    return stream_cells(rows, cells, search, schema)
 
 
 def cells_for(queries: int, tasks: int, block_rows: int = 1 << 16) -> tuple[int, int]:
