@@ -62,21 +62,26 @@ def segments(places: list[int], weights: list[float], gap: float = GAP) -> list[
 
     ``places`` are the words with a positive weight; all others cost ``gap``.
     Each new segment looks back for one that started lower; if that one also
-    ended lower, both and all between become one."""
-    kept: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    ended lower, both and all between become one.  Segments remember the last
+    one that started lower than they did, so those between are never looked at
+    again."""
+    kept: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, last that started lower
     total, last = 0.0, -1
     for at, weight in zip(places, weights):
         total -= gap * (at - last - 1)
-        new = (at, at, total, total + weight)
-        total, last = new[3], at
+        first, low, high = at, total, total + weight
+        total, last = high, at
+        below = len(kept) - 1
         while True:
-            below = next((i for i in range(len(kept) - 1, -1, -1) if kept[i][2] < new[2]), None)
-            if below is None or kept[below][3] >= new[3]:
-                kept.append(new)
+            while below >= 0 and kept[below][2] >= low:
+                below = kept[below][4]
+            if below < 0 or kept[below][3] >= high:
+                kept.append((first, at, low, high, below))
                 break
-            new = (kept[below][0], new[1], kept[below][2], new[3])
+            first, _, low, _, before = kept[below]
             del kept[below:]
-    return [(a, b, high - low) for a, b, low, high in kept]
+            below = before
+    return [(a, b, high - low) for a, b, low, high, _ in kept]
 
 
 def learn_weights(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,

@@ -149,3 +149,45 @@ def test_later_parts_and_whole_texts_of_licences(spark):
             assert [(s.first, s.last, s.share) for s in r.spans] == [(1, r.n_words - 1, 1.0)], name
         elif label:
             assert all(abs(s.share - (s.last - s.first + 1) / (got[f"whole {label}"].n_words - 1)) < 0.01 for s in r.spans), name
+
+
+def test_a_blocked_budget_is_filled_with_smaller_rows(spark):
+    # One text nearly fills the budget of half a source; where it comes too late, others must.
+    rows = [(101 * s + i, f"s{s}", 4000 if i == 0 else 60, None) for s in range(30) for i in range(101)]
+    got = mixed(spark, (1, 2, 3), rows)
+    taken, target = Counter(), {}
+    for r in got:
+        taken[r.source] += r.size * r.copies
+        target[r.source] = r.target
+    assert max(abs(taken[s] / target[s] - 1) for s in target) < 0.012 and max(r.copies for r in got) <= 3
+
+
+def test_wordless_rows_are_repeated_no_more_than_others(spark):
+    rows = [(i, "small", i % 2, None) for i in range(40)] + [(100 + i, "large", 100, None) for i in range(40)]
+    got = mixed(spark, (1, 1), rows)
+    assert {r.copies for r in got if r.source == "small" and r.size} == {3}
+    assert max(r.copies for r in got) == 3
+
+
+def test_segments_match_their_definition():
+    rng = random.Random(6)
+    for _ in range(500):
+        places = sorted(rng.sample(range(14), rng.randrange(8)))
+        weights = [3 * rng.random() for _ in places]
+        scores = [-1.0] * 14
+        for p, w in zip(places, weights):
+            scores[p] = w
+        # The best stretch of all is one, then the best of what is left on either side.
+        def best(a, b):
+            found = max(((sum(scores[i:j]), -i, -(j - i)) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0,))
+            if found[0] <= 0:
+                return []
+            i, j = -found[1], -found[1] - found[2]
+            return best(a, i) + [(i, j - 1, found[0])] + best(j, b)
+        got = segments(places, weights, 1.0)
+        assert [(i, j, round(score, 9)) for i, j, score in got] == [(i, j, round(score, 9)) for i, j, score in best(0, 14)]
+
+
+def test_segment_search_takes_linear_time_on_falling_scores():
+    places = list(range(0, 600_000, 3))
+    assert len(segments(places, [0.1] * len(places), 1.0)) == len(places)
