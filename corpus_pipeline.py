@@ -52,9 +52,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    rows = docs.withColumns({"_size": word_count("text"), "_key": row_key("doc_id", "text")})
-    mixed = mix_sources(rows, "_size", "_key").withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("copies"))))
-    return mixed.select(*docs.columns)
+    # Documents travel as one value, so that their columns can have any name.
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "source", word_count("text").alias("size"), row_key("doc_id", "text").alias("key"))
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
+    return mix_sources(rows, "size", "key").select("document", copies.alias("copy")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
