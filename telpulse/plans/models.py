@@ -282,10 +282,11 @@ def model_leaderboard(spark: SparkSession, root: str, folds: int = 3) -> DataFra
     prep = Pipeline(stages=stages).fit(table.where(F.col("split_type") == "train"))
     data = prep.transform(_class_weights(table.where(F.col("split_type") == "train")))
     test = prep.transform(table.where(F.col("split_type") == "test"))
-    gbt = GBTClassifier(labelCol="label", weightCol="weight", seed=7, maxIter=30)
+    # Boosting learns a few hundred rows by heart unless trees are shallow and leaves hold many rows.
+    gbt = GBTClassifier(labelCol="label", weightCol="weight", seed=7, maxIter=30, minInstancesPerNode=20, subsamplingRate=0.7)
     rf = RandomForestClassifier(labelCol="label", weightCol="weight", seed=7)
     lr = LogisticRegression(labelCol="label", weightCol="weight", maxIter=50, standardization=True)
-    candidates = [("gbt", gbt, ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).build()),
+    candidates = [("gbt", gbt, ParamGridBuilder().addGrid(gbt.maxDepth, [2, 3]).build()),
                   ("random_forest", rf, ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).build()),
                   ("logistic_regression", lr, ParamGridBuilder().addGrid(lr.regParam, [0.3, 3.0]).build())]
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
