@@ -31,6 +31,7 @@ from telpulse.session import checkpoint_root, scratch_path
 from telpulse.sources.tables import Tables
 
 MODEL_NAME = "churn_gbt"
+REGISTRY = "model_id string, features string, created_ts timestamp_ntz, name string, source string"
 
 
 def model_root(spark: SparkSession) -> str:
@@ -93,7 +94,7 @@ def _cast_numeric(df: DataFrame, cols) -> DataFrame:
 
 
 def train_churn_model(spark: SparkSession, table: DataFrame, max_iter: int = 100, max_depth: int = 5,
-                      seed: int = 7) -> tuple[PipelineModel, list[str]]:
+                      seed: int = 7, min_leaf: int = 1) -> tuple[PipelineModel, list[str]]:
     """Fit encoders on the training split, then a GBT on train with the
     validation split as early-stopping set.  Returns the full pipeline and
     the ordered feature names."""
@@ -106,28 +107,37 @@ def train_churn_model(spark: SparkSession, table: DataFrame, max_iter: int = 100
     fit_rows = prep.transform(fit_rows).withColumn("is_val", F.col("split_type") == "validation")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter,
                         maxDepth=max_depth, stepSize=0.1, validationIndicatorCol="is_val", validationTol=0.001,
-                        seed=seed, maxBins=64)
+                        seed=seed, maxBins=64, minInstancesPerNode=min_leaf)
     model = gbt.fit(fit_rows)
     return PipelineModel(stages=list(prep.stages) + [model]), names
 
 
-def save_model(spark: SparkSession, model: PipelineModel, features: list[str], root: str | None = None) -> str:
-    """Save a pipeline and register its id, feature list and creation time."""
+def save_model(spark: SparkSession, model: PipelineModel, features: list[str], root: str | None = None,
+               name: str = MODEL_NAME, source: str | None = None) -> str:
+    """Save a pipeline and register its id, feature list, creation time, name
+    and the folder of tables it learnt from."""
     base = root or model_root(spark)
     created = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    model_id = f"{MODEL_NAME}_{created:%Y%m%d%H%M%S}_{uuid.uuid4().hex[:6]}"
+    model_id = f"{name}_{created:%Y%m%d%H%M%S}_{uuid.uuid4().hex[:6]}"
     model.write().overwrite().save(f"{base}/{model_id}")
-    meta = spark.createDataFrame([(model_id, json.dumps(features), created)],
-                                 "model_id string, features string, created_ts timestamp_ntz")
+    meta = spark.createDataFrame([(model_id, json.dumps(features), created, name, source)], REGISTRY)
     meta.write.mode("append").parquet(f"{base}/registry")
     return model_id
 
 
-def newest_model(spark: SparkSession, root: str | None = None) -> tuple[str, PipelineModel, list[str]] | None:
+def newest_model(spark: SparkSession, root: str | None = None, name: str = MODEL_NAME,
+                 source: str | None = None) -> tuple[str, PipelineModel, list[str]] | None:
+    """The last saved model of a name, or None; with ``source``, only of those
+    that learnt from that folder of tables."""
     base = root or model_root(spark)
     if not path_exists(spark, f"{base}/registry"):
         return None
-    row = spark.read.parquet(f"{base}/registry").orderBy(F.col("created_ts").desc(), F.col("model_id").desc()).first()
+    saved = spark.read.schema(REGISTRY).parquet(f"{base}/registry").where(F.col("name") == name)
+    if source is not None:
+        saved = saved.where(F.col("source") == source)
+    row = saved.orderBy(F.col("created_ts").desc(), F.col("model_id").desc()).first()
+    if row is None:
+        return None
     return row["model_id"], PipelineModel.load(f"{base}/{row['model_id']}"), json.loads(row["features"])
 
 
@@ -144,16 +154,16 @@ def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
     spine = persist_spine(spark, spine_of(t), scratch_path(spark, "churn_spine"))
     table = feature_table(spark, t, spine)
     model, names = train_churn_model(spark, table)
-    save_model(spark, model, names)
+    save_model(spark, model, names, source=root)
     test = table.where(F.col("split_type") == "test")
     return score(model, test).select("ban", "ref_dt", F.col("label").cast("int").alias("label"), "score")
 
 
 def ensure_model(spark: SparkSession, root: str) -> tuple[str, PipelineModel, list[str]]:
-    found = newest_model(spark)
+    found = newest_model(spark, source=root)
     if found is None:
         churn_model_training(spark, root).count()
-        found = newest_model(spark)
+        found = newest_model(spark, source=root)
     return found
 
 
