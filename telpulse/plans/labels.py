@@ -49,6 +49,42 @@ def label_spine(pi: DataFrame, deacts: DataFrame, ba: DataFrame, start: dt.date
                     split.alias("split_type")))
 
 
+def period_spine(events: DataFrame, population: DataFrame, period: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Labelled (ban, ref_dt) rows by day, week or month.
+
+    ``events`` and ``population`` hold (ban, day): what is to be predicted, and
+    the days on which an account was observed.  An account with an event in a
+    period has label 1 there and the first event's day; one that was only
+    observed has label 0.  If ``start`` and ``end`` are the same day, the rows
+    are there to be scored: everyone observed that day, none with a label 1."""
+    if period not in ("day", "week", "month"):
+        raise ValueError(f"period must be day, week or month, not {period}")
+    within = F.col("day").between(F.lit(start), F.lit(end)) & F.col("ban").isNotNull()
+    seen = population.where(within)
+    if start == end:
+        return seen.select("ban", F.col("day").alias("ref_dt"), F.lit(0).alias("label"), F.lit(None).cast("date").alias("label_dt")).distinct()
+    rows = events.where(within).withColumn("label_dt", F.col("day")).unionByName(seen.withColumn("label_dt", F.lit(None).cast("date")))
+    ref = F.to_date(F.date_trunc(period, "day"))
+    # One grouping settles both: a period with an event is never a negative.
+    out = rows.groupBy("ban", ref.alias("ref_dt")).agg(F.min("label_dt").alias("label_dt"))
+    return out.select("ban", "ref_dt", F.col("label_dt").isNotNull().cast("int").alias("label"), "label_dt")
+
+
+def _churn_periods(t: Tables, period: str, start: dt.date, end: dt.date) -> DataFrame:
+    churned = t.deactivations.where(F.col("vol") == 1).select("ban", F.col("deact_dt").alias("day"))
+    return period_spine(churned, active_instances(t.product_instances).select("ban", F.col("snap_dt").alias("day")), period, start, end)
+
+
+def weekly_churn_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Voluntary churn by week of 2024, next to the weeks of monthly snapshots without it."""
+    return _churn_periods(Tables(spark, root), "week", d("2024-01-01"), SPINE_END)
+
+
+def churn_prediction_spine(spark: SparkSession, root: str, day: dt.date = d("2024-05-01")) -> DataFrame:
+    """Accounts to be scored for churn as of one day."""
+    return _churn_periods(Tables(spark, root), "day", day, day)
+
+
 SPINE_COLUMNS = ("ban", "ref_dt", "cust_id", "label", "label_dt", "split_type")
 
 
