@@ -7,6 +7,7 @@ writers delete only staging folders they created themselves.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -77,21 +78,31 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
 
 
 def guarded_publish(spark: SparkSession, df: DataFrame, target: str, min_rows: int) -> int:
-    """Stage ``df`` in a new folder beside ``target``; publish it to
-    ``target`` only when it has more than ``min_rows`` rows.  The staging
-    folder, made in this call, is removed afterwards.  Returns the staged
-    row count (read from Parquet footers)."""
-    staging = f"{target.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(staging)
-    try:
-        n = spark.read.parquet(staging).count()
-        if n > min_rows:
-            spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    finally:
-        _delete_own(spark, staging)
+    """Publish ``df`` as ``target`` only when it has more than ``min_rows`` rows.
+
+    The rows are written once, to a folder of their own beside ``target``, and
+    counted from the Parquet footers.  ``target`` lists the publications; a line
+    added there makes the new one current for ``read_published``.  Too small an
+    output is removed again.  Earlier publications stay, so whoever reads one
+    is not disturbed.  Returns the row count."""
+    version = uuid.uuid4().hex
+    path = f"{target.rstrip('/')}-{version}"
+    df.write.mode("errorifexists").parquet(path)
+    n = spark.read.parquet(path).count()
+    if n > min_rows:
+        line = spark.createDataFrame([(version, n, time.time_ns())], "version string, n_rows long, published_ns long")
+        line.coalesce(1).write.mode("append").parquet(target)
+    else:
+        _delete_own(spark, path)
     return n
 
 
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The current publication of ``target``."""
+    newest = spark.read.parquet(target).agg(F.max_by("version", "published_ns")).first()[0]
+    return spark.read.parquet(f"{target.rstrip('/')}-{newest}")
+
+
 def write_csv_gzip(df: DataFrame, path: str) -> None:
     """Compressed CSV with a header line."""
     df.write.mode("overwrite").option("header", True).option("compression", "gzip").csv(path)

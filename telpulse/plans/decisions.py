@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telpulse.functions import trim_upper
-from telpulse.operators.sinks import guarded_publish
+from telpulse.operators.sinks import guarded_publish, read_published
 from telpulse.plans.common import PRODUCT_MODELS, latest_scores
 from telpulse.plans.labels import seeded_hash
 from telpulse.plans.offers import (CATEGORY_OF_MODEL, assert_rules_pass, catalog_flatten, digital_ladder, eligibility_base,
@@ -109,7 +109,7 @@ def publish_ranking(spark: SparkSession, root: str, target: str | None = None, m
     n = guarded_publish(spark, ranked, target, min_rows)
     if n <= min_rows:
         raise RuntimeError(f"ranking has {n} rows, not above the floor {min_rows}; not published")
-    return spark.read.parquet(target)
+    return read_published(spark, target)
 
 
 def offer_ranking(spark: SparkSession, root: str, target: str | None = None, min_rows: int = 0) -> DataFrame:
@@ -146,7 +146,7 @@ def ranking_checks(ranked: DataFrame, key: str = "ban") -> DataFrame:
 
 def offer_ranking_validation(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
     """Check the ranking published at ``published``; without a path, rank and publish first."""
-    return ranking_checks(spark.read.parquet(published) if published else publish_ranking(spark, root))
+    return ranking_checks(read_published(spark, published) if published else publish_ranking(spark, root))
 
 
 def dashboard(ranked: DataFrame, base: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def offer_dashboard(spark: SparkSession, root: str, published: str | None = None
     """Dashboard counts of the ranking published at ``published``, or of a new one."""
     t = Tables(spark, root)
     base = checkpointed(eligibility_base(t.product_instances, t.billing_accounts))
-    ranked = spark.read.parquet(published) if published else rank_offers(*ranking_inputs(t, base=base))
+    ranked = read_published(spark, published) if published else rank_offers(*ranking_inputs(t, base=base))
     return dashboard(ranked, base, catalog_flatten(t.offer_rules))
 
 
@@ -197,7 +197,7 @@ def offer_publication_checks(spark: SparkSession, root: str, published: str | No
     found = rules_check(t.offer_rules).groupBy("check_name").agg(F.count(F.lit(1)).alias("_n"))
     sheet = (spark.createDataFrame([(k,) for k in kinds], "check_name string").join(found, "check_name", "left")
              .select("check_name", F.coalesce("_n", F.lit(0)).alias("n_failed")))
-    ranked = spark.read.parquet(published) if published else publish_ranking(spark, root)
+    ranked = read_published(spark, published) if published else publish_ranking(spark, root)
     integrity = ranking_checks(ranked).select("check_name", "n_failed")
     nonempty = ranked.agg(F.lit("ranking_not_empty").alias("check_name"),
                           F.when(F.count(F.lit(1)) > 0, 0).otherwise(1).alias("n_failed"))

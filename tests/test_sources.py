@@ -4,6 +4,7 @@ pipe-delimited Latin-1 text with a column subset."""
 import os
 import tempfile
 
+from telpulse.operators import sinks
 from telpulse.plans import offers
 from telpulse.sources.delimited import read_delimited
 
@@ -30,3 +31,14 @@ def test_pipe_latin1_subset(spark):
                         columns=["id", "name"])
     assert df.columns == ["id", "name"]
     assert sorted(tuple(r) for r in df.collect()) == [(1, "Télé numérique"), (2, "Sécurité maison")]
+
+
+def test_only_large_enough_outputs_become_current(spark, tmp_path):
+    target = str(tmp_path / "offers")
+    assert sinks.guarded_publish(spark, spark.range(5), target, 3) == 5
+    first = sinks.read_published(spark, target)
+    assert sinks.guarded_publish(spark, spark.range(7), target, 3) == 7
+    assert sinks.guarded_publish(spark, spark.range(3), target, 3) == 3
+    assert sinks.read_published(spark, target).count() == 7
+    assert first.count() == 5  # still whole for whoever began with it
+    assert len(list(tmp_path.iterdir())) == 3
