@@ -99,8 +99,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Digests say which rows can have a twin; only those rows' texts travel,
     merged within each task first, so a text that a third of all rows share
-    crosses the network once per task.  The groups come from comparing the
-    complete texts."""
+    crosses the network once per task.  The groups, their sizes and the id that
+    stays come from comparing the complete texts."""
     docs = docs.select(id_col, text_col)  # other columns may bear any name
 
     def digest(rows):
@@ -122,17 +122,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = checkpointed(map_documents(
         docs, [row_key(id_col, text_col), ident, text],
         "row_key long, id long, digest binary, row_no long", digest))
-    repeated = checkpointed(rows.groupBy("digest")
-                            .agg(F.count("*").alias("n"), F.max(F.struct("id", "row_no")).alias("top"))
-                            .filter("n > 1").select("digest", F.col("top.row_no").alias("kept_row")))
-    small = sized(repeated)
-    twins = checkpointed(rows.join(small, "digest").select(F.col("row_key").alias("twin")).distinct())
+    repeated = checkpointed(rows.groupBy("digest").count().filter("count > 1").select("digest"))
+    twins = checkpointed(rows.join(sized(repeated), "digest").select(F.col("row_key").alias("twin")).distinct())
     groups = map_documents(
         docs.join(sized(twins), row_key(id_col, text_col) == F.col("twin"), "left_semi"), [ident, text],
         "digest binary, content binary, top long, n long", combine).repartition("digest")
-    groups = map_documents(groups, [F.col(c) for c in groups.columns],
-                           "digest binary, keep_id long, group_size long", resolve)
-    found = checkpointed(groups.join(repeated, "digest"))
+    groups = checkpointed(map_documents(groups, [F.col(c) for c in groups.columns],
+                                        "digest binary, keep_id long, group_size long", resolve))
+    # Rows of a group may share the id that stays; one of them is enough.
+    staying = rows.join(sized(groups), "digest").where(F.col("id").eqNullSafe(F.col("keep_id")))
+    found = checkpointed(groups.join(staying.groupBy("digest").agg(F.max("row_no").alias("kept_row")), "digest"))
     one = F.col("group_size").isNull()
     return rows.join(sized(found), "digest", "left").select(
         "row_key", F.col("id").alias(id_col),
