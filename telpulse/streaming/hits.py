@@ -24,23 +24,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from telpulse.sources.tables import Tables
+
 ALLOWANCE = "3 days"
 HIT_COLUMNS = ("hit_id", "visitor_uuid", "ban", "event_ts", "ingest_ts", "page_url", "referrer_url", "device_typ")
 
 
-def read_hit_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                    files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the hit files landing in ``folder`` (those matching
-    ``pattern`` when given), oldest first.  The schema is taken from the
-    files already present, so the stream never infers types per batch."""
-    reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
-    schema = reader.parquet(folder).schema
+def read_hit_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the hit files at ``path``, oldest first.
+
+    ``path`` is the folder in which the files land, or one file.  The schema is
+    taken from the files already present, so the stream never infers types per
+    batch."""
+    schema = spark.read.parquet(path).schema
     stream = spark.readStream.schema(schema)
-    if pattern:
-        stream = stream.option("pathGlobFilter", pattern)
     if files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", files_per_trigger)
-    return stream.parquet(folder)
+    # A plain path must be a folder; a pattern finds a single file as well.
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return stream.parquet(f"{parent}/{{{name}}}")
 
 
 def is_late(allowance: str = ALLOWANCE):
@@ -133,7 +135,7 @@ def web_hits_stream_ingest(spark: SparkSession, root: str, out: str | None = Non
     unseen files."""
     from telpulse.session import scratch_path
     base = out or scratch_path(spark, "web_hits_ingest")
-    hits = read_hit_stream(spark, root, "web_hits.parquet")
+    hits = read_hit_stream(spark, Tables(spark, root).path("web_hits"))
     _finish(*start_hit_ingest(hits, f"{base}/hits", f"{base}/quarantine", f"{base}/_checkpoints"))
     return spark.read.parquet(f"{base}/hits").select(*HIT_COLUMNS)
 
@@ -147,9 +149,8 @@ def web_daily_activity_stream(spark: SparkSession, root: str, out: str | None =
     which is what the stream emits once the allowance passes."""
     from telpulse.session import scratch_path
     base = out or scratch_path(spark, "web_daily_activity")
-    source = f"{root}/web_hits.parquet"
-    _finish(start_daily_activity(read_hit_stream(spark, root, "web_hits.parquet"), f"{base}/daily",
-                                 f"{base}/_checkpoint"))
+    source = Tables(spark, root).path("web_hits")
+    _finish(start_daily_activity(read_hit_stream(spark, source), f"{base}/daily", f"{base}/_checkpoint"))
     final = spark.read.parquet(f"{base}/daily")
     last = final.agg(F.max("day").alias("_last"))
     tail_hits = spark.read.parquet(source).where(

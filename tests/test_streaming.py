@@ -96,3 +96,20 @@ def test_copy_redelivered_days_later_is_dropped(spark):
     H._finish(*H.start_hit_ingest(H.read_hit_stream(spark, landing, files_per_trigger=1), table, quarantine, ckpt))
     assert sorted(r.hit_id for r in spark.read.parquet(table).collect()) == [1, 2, 3, 4]
     assert [r.hit_id for r in spark.read.parquet(quarantine).collect()] == [1]
+
+
+def test_feed_of_one_file_and_of_many_files_give_the_same(spark, tmp_path):
+    """Made-up hits, stored once as a single file and once as a folder of files."""
+    start = dt.datetime(2024, 5, 1)
+    rows = [{"hit_id": i, "visitor_uuid": f"v{i % 3}", "ban": i % 2 or None, "event_ts": start + dt.timedelta(days=i),
+             "ingest_ts": start + dt.timedelta(days=i), "page_url": "/", "referrer_url": "/", "device_typ": "mobile"} for i in range(9)]
+    single, many = tmp_path / "single", tmp_path / "many"
+    single.mkdir()
+    (many / "web_hits.parquet").mkdir(parents=True)
+    pq.write_table(pa.Table.from_pylist(rows), single / "web_hits.parquet")
+    for i in range(3):
+        pq.write_table(pa.Table.from_pylist(rows[i::3]), many / "web_hits.parquet" / f"part-{i}.parquet")
+    for job, keys in ((H.web_daily_activity_stream, ["day", "device_typ"]),):
+        got = job(spark, str(many))
+        assert got.count() == 9
+        _equal(got, job(spark, str(single)), keys)
