@@ -109,7 +109,7 @@ def test_feed_of_one_file_and_of_many_files_give_the_same(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist(rows), single / "web_hits.parquet")
     for i in range(3):
         pq.write_table(pa.Table.from_pylist(rows[i::3]), many / "web_hits.parquet" / f"part-{i}.parquet")
-    for job, keys in ((H.web_daily_activity_stream, ["day", "device_typ"]),):
+    for job, keys in ((H.web_hits_stream_ingest, ["hit_id"]), (H.web_daily_activity_stream, ["day", "device_typ"])):
         got = job(spark, str(many))
         assert got.count() == 9
         _equal(got, job(spark, str(single)), keys)
