@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from telpulse.functions import code
 from telpulse.plans.billing import billing_stats
 from telpulse.plans.common import PRODUCT_TYPES, active_instances, d
-from telpulse.plans.features import CATEGORICAL, holding_family, profile_family, web_family
+from telpulse.plans.features import CATEGORICAL, holding_family, join_families, profile_family, web_family
 from telpulse.plans.labels import seeded_hash
 from telpulse.plans.models import _cast_numeric, _numeric_columns, _prep_stages
+from telpulse.session import checkpointed
 from telpulse.sources.tables import Tables
 
 SCORE_SNAPSHOT = d("2024-05-01")
@@ -50,11 +51,9 @@ def acquisitions(pi: DataFrame, first: dt.date = d("2023-02-01"), last: dt.date
 
 def product_features(keys: DataFrame, t: Tables) -> DataFrame:
     """Point-in-time features for (ban, ref_dt) keys."""
-    out = keys
-    for fam in (billing_stats(keys, t.bill_documents).drop("last_z"), holding_family(keys, t.product_instances),
-                profile_family(keys, t.billing_accounts), web_family(keys, t.web_hits)):
-        out = out.join(fam, ["ban", "ref_dt"], "left")
-    return out.fillna("UNKNOWN", subset=list(CATEGORICAL))
+    families = [billing_stats(keys, t.bill_documents).drop("last_z"), holding_family(keys, t.product_instances),
+                profile_family(keys, t.billing_accounts), web_family(keys, t.web_hits)]
+    return join_families(keys, families).fillna("UNKNOWN", subset=list(CATEGORICAL))
 
 
 def _holdout_flag(rows: DataFrame, fraction: float = 0.2, seed: int = 42):
@@ -85,8 +84,10 @@ def type_probabilities(model, numeric, labels, rows: DataFrame, keys=("ban",)) -
 
 
 def training_rows(t: Tables) -> DataFrame:
-    acq = acquisitions(t.product_instances)
-    return product_features(acq.select("ban", "ref_dt"), t).join(acq, ["ban", "ref_dt"])
+    """Features and class of every acquisition, stored once: encoders, imputer
+    and model each scan them, some many times."""
+    acq = checkpointed(acquisitions(t.product_instances))
+    return checkpointed(product_features(acq.select("ban", "ref_dt"), t).join(acq, ["ban", "ref_dt"]))
 
 
 def next_product_model(spark: SparkSession, root: str, snap_dt: dt.date = SCORE_SNAPSHOT) -> DataFrame:

@@ -3,10 +3,18 @@
 import datetime as dt
 
 from telpulse.plans.features import join_families
+from telpulse.plans.propensity import training_rows
+from telpulse.sources.tables import Tables
 
 MAY = dt.date(2024, 5, 1)
 
 
+def test_training_rows_are_read_from_storage(spark, sf001):
+    rows = training_rows(Tables(spark, sf001))
+    assert rows.count() > 0
+    assert not rows.inputFiles()
+
+
 def test_families_are_joined_at_once(spark):
     keys = spark.createDataFrame([(1, MAY, "x"), (1, MAY, "y"), (2, MAY, "z")], "ban long, ref_dt date, label string")
     families = [spark.createDataFrame([(1, MAY, i)], f"ban long, ref_dt date, f{i} long") for i in range(6)]
