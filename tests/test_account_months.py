@@ -2,19 +2,53 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from telpulse.operators.joins import join_valid_at
 from telpulse.plans.features import join_families
+from telpulse.plans.products import product_mix
 from telpulse.plans.propensity import training_rows
 from telpulse.sources.tables import Tables
 
 MAY = dt.date(2024, 5, 1)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_training_rows_are_read_from_storage(spark, sf001):
     rows = training_rows(Tables(spark, sf001))
     assert rows.count() > 0
     assert not rows.inputFiles()
 
 
+def test_version_is_picked_without_grouping_the_spine(spark):
+    at = dt.datetime(2024, 1, 1)
+    spine = spark.createDataFrame([(1, MAY, "a"), (1, MAY, "b"), (2, MAY, "c"), (None, MAY, "d"), (1, None, "e")], "ban long, ref_dt date, row string")
+    versions = spark.createDataFrame(
+        [(1, 5, at, dt.datetime(2024, 5, 1), "old"), (1, 6, at, dt.datetime(2025, 1, 1), "new"), (1, 9, at, at, "over"),
+         (2, 7, dt.datetime(2024, 6, 1), dt.datetime(2025, 1, 1), "later"), (None, 8, at, dt.datetime(2025, 1, 1), "nobody")],
+        "ban long, ver long, start timestamp_ntz, end timestamp_ntz, text string")
+    for smallest, picked in ((False, "new"), (True, "old")):
+        got = join_valid_at(spine, versions, "ban", "ref_dt", "start", "end", ["ver"], smallest=smallest)
+        assert got.columns == ["ban", "ref_dt", "row", "ver", "start", "end", "text"]
+        assert {r["row"]: r.text for r in got.collect()} == {"a": picked, "b": picked, "c": None, "d": None, "e": None}
+        assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_product_mix_counts_instances_without_copying_rows(spark):
+    held = [(1, MAY, 10, "HSIA", "A"), (1, MAY, 10, "HSIA", "A"), (1, MAY, 10, "TTV", "A"), (1, MAY, 11, "TTV", "A"), (1, MAY, None, "SHS", "A"), (2, MAY, 12, "MOB", "A")]
+    pi = spark.createDataFrame(held, "ban long, snap_dt date, prod_instnc_id long, prod_typ_cd string, stat_cd string").withColumn("actvn_ts", F.lit(dt.datetime(2024, 4, 20)))
+    ba = spark.createDataFrame([(b, b, 77, dt.datetime(2020, 1, 1), dt.datetime(9999, 12, 31)) for b in (1, 2)],
+                               "ban long, acct_ver_id long, cust_id long, eff_start_ts timestamp_ntz, eff_end_ts timestamp_ntz")
+    ba = ba.select("*", *[F.lit("x").alias(c) for c in ("province", "cr_risk_txt", "ebill_ind", "lang_cd", "pay_mthd_cd", "postal_cd")])
+    got = product_mix(pi, ba)
+    assert "Expand" not in _plan(got)
+    assert [(r.ban, r.n_hsia, r.n_ttv, r.n_shs, r.n_mob, r.n_products, r.new_30d, r.cust_products) for r in got.orderBy("ban").collect()] == [
+        (1, 1, 2, 0, 0, 2, 1, 3), (2, 0, 0, 0, 1, 1, 1, 3)]
+
+
 def test_families_are_joined_at_once(spark):
     keys = spark.createDataFrame([(1, MAY, "x"), (1, MAY, "y"), (2, MAY, "z")], "ban long, ref_dt date, label string")
     families = [spark.createDataFrame([(1, MAY, i)], f"ban long, ref_dt date, f{i} long") for i in range(6)]
