@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telpulse.llm.common import documents, map_documents
-from telpulse.llm.tokens import WordTokenizer, tokenizer_path
+from telpulse.llm.tokens import task_tokenizer, tokenizer_path
 
 #: Context sizes, longest first, each half the one before.
 TIERS = (1024, 512, 256, 128)
@@ -82,7 +82,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     most one unfilled sequence per ``BUFFER_TOKENS``."""
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
         from pyspark import TaskContext
-        encoder, base = WordTokenizer(tokenizer), TaskContext.get().partitionId() << 33
+        encoder, base = task_tokenizer(tokenizer), TaskContext.get().partitionId() << 33
         end, done, steps = end_id.to_bytes(4, "little"), 0, 0
         held: list[tuple] = []
 
@@ -101,8 +101,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
             steps += max(groups, default=-1) + 1
 
         size = 0
-        for ident, text in rows:
-            ids = encoder.encode(text or "") + end
+        for ident, ids in encoder.encode_rows(rows):
+            ids += end
             held.append((ident, ids))
             size += len(ids) // 4
             if size >= BUFFER_TOKENS:

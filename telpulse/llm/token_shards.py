@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telpulse.llm.common import documents, map_documents, row_key, sized
-from telpulse.llm.tokens import WordTokenizer, tokenizer_path
+from telpulse.llm.tokens import task_tokenizer, tokenizer_path
 from telpulse.llm.wavelet import WaveletMatrix
 from telpulse.session import scratch_path
 
@@ -27,15 +27,15 @@ def write_token_shards(docs: DataFrame, target: str, tokenizer: str, id_col: str
     ordered by a hash of their text, so one id can fill several shards."""
     def encode(rows):
         from pyspark import TaskContext
-        encoder, shard, end = WordTokenizer(tokenizer), TaskContext.get().partitionId(), end_id.to_bytes(4, "little")
+        encoder, shard, end = task_tokenizer(tokenizer), TaskContext.get().partitionId(), end_id.to_bytes(4, "little")
         idents, texts, size, start = [], [], 0, 0
 
         def block():
             ids = np.frombuffer(b"".join(texts), "<u4")
             return shard, start, idents, [len(t) // 4 for t in texts], WaveletMatrix.build(ids).to_bytes()
 
-        for ident, text in rows:
-            ids = encoder.encode(text or "") + end
+        for ident, ids in encoder.encode_rows(rows):
+            ids += end
             idents.append(ident)
             texts.append(ids)
             size += len(ids) // 4

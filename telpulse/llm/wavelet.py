@@ -115,11 +115,10 @@ class WaveletMatrix:
     def decode(self) -> np.ndarray:
         """The whole sequence."""
         bits = len(self.planes)
-        x = np.arange(self.n, dtype=np.uint64) << np.uint64(32)  # place, then value
-        for level in range(bits):
-            bit = np.unpackbits(self.planes[level], count=self.n).astype(bool)
-            low, high = np.compress(~bit, x), np.compress(bit, x)
-            x = np.concatenate((low, high | np.uint64(1 << bits - 1 - level)))
-        out = np.empty(self.n, np.uint32)
-        out[x >> np.uint64(32)] = x.astype(np.uint32)
-        return out
+        v = np.zeros(self.n, np.uint16 if bits <= 16 else np.uint32)
+        for level in reversed(range(bits)):
+            bit, zeros = np.unpackbits(self.planes[level], count=self.n).astype(bool), int(self.zeros[level])
+            above = np.empty_like(v)
+            above[~bit], above[bit] = v[:zeros], v[zeros:] | v.dtype.type(1 << bits - 1 - level)
+            v = above
+        return v.astype(np.uint32)

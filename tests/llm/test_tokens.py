@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from telpulse.llm.packing import pack_documents, pack_lengths, step_groups
 from telpulse.llm.token_shards import read_documents, write_token_shards
-from telpulse.llm.tokens import WordTokenizer, tokenizer_path
+from telpulse.llm.tokens import WordTokenizer, task_tokenizer, tokenizer_path
 from telpulse.llm.wavelet import WaveletMatrix
 from telpulse.session import scratch_path
 
@@ -29,6 +29,25 @@ def test_remembered_words_give_the_librarys_ids(library):
         assert np.frombuffer(own.encode(text or ""), "<u4").tolist() == library(text)[:-1]
 
 
+def test_gaps_and_marks_between_words_give_the_librarys_ids(library):
+    parts = ["a", "The", "word", " ", " ", " ", " ", "\n", "\n", "\t", "\r\n", ".", ',!"', "12", "\u00b2", "\u00e9", "\u6f22\u5b57", "\u201d",
+             "'s", "-", "<|endoftext|>", "\u00a0", "\x85", "\x1c", "\x00", "\u2167", "\u0e01\u0e47", "\U0001f600"]
+    draw = np.random.default_rng(4)
+    texts = ["".join(draw.choice(parts, draw.integers(0, 25))) for _ in range(3000)]
+    own = WordTokenizer(tokenizer_path(), remembered=100)
+    for at in range(0, len(texts), 100):
+        got = own.encode_all(texts[at:at + 100])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [library(t)[:-1] for t in texts[at:at + 100]]
+
+
+def test_later_tasks_of_a_worker_know_the_words_met_before(monkeypatch):
+    text = "Zebras,\nquaggas and okapis graze. 12 zebras sleep."
+    first = task_tokenizer(tokenizer_path()).encode(text)
+    later, learnt = task_tokenizer(tokenizer_path()), []
+    monkeypatch.setattr(later, "_learn", lambda words: learnt.extend(words) or range(len(words)))
+    assert later.encode(text) == first and not learnt
+
+
 def test_shards_keep_every_document_in_order(spark, library):
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string")
     target = scratch_path(spark, "test-shards")
