@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telpulse.llm.common import documents, map_documents, mix64, row_key, signed, sized, stored
-from telpulse.llm.components import connected_components
+from telpulse.llm.components import component_stars
 
 #: MinHash coordinates per signature.
 COORDINATES = 64
@@ -131,18 +131,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("class", F.explode(F.slice("posts", F.lit(1), F.size("posts") - need + 1)).alias("p")) \
         .select("class", "p.post")
     prefix = stored(prefix)
-    members = stored(prefix.select("class").distinct())
+    members = sized(stored(prefix.select("class").distinct()))
 
     def sets(rows):
         for _, _, text in rows:
             s = shingle_set(text, shingle)
             yield signed(xxhash.xxh3_64_intdigest(s.tobytes())), s.tobytes()
 
-    wanted = rows.join(sized(members), "class", "left_semi").groupBy("class").agg(F.min("row_key").alias("wanted"))
+    wanted = rows.join(members, "class", "left_semi").groupBy("class").agg(F.min("row_key").alias("wanted"))
     wanted = stored(wanted.select("wanted"))
     full = map_documents(docs.join(sized(wanted), row_key(id_col, text_col) == F.col("wanted"), "left_semi"),
                          columns, "class long, shingles binary", sets).dropDuplicates(["class"])
-    full = stored(full.join(classes.join(sized(members), "class", "left_semi"), "class"))
+    full = stored(full.join(classes.join(members, "class", "left_semi"), "class"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) that agree in enough coordinates and in their full sets."""
@@ -189,21 +189,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def merged(parts: DataFrame, links: DataFrame) -> DataFrame:
         """``parts`` (class, component) with the components that ``links`` connect made one."""
-        if links.isEmpty():
+        into = component_stars(links).select("node", F.col("component").alias("into"))
+        if into.isEmpty():
             return parts
-        into = stored(connected_components(links).select("node", F.col("component").alias("into")))
-        return stored(parts.join(sized(into), F.col("component") == F.col("node"), "left")
-                      .select("class", F.coalesce("into", "component").alias("component")))
+        return sized(stored(parts.join(sized(into), F.col("component") == F.col("node"), "left")
+                            .select("class", F.coalesce("into", "component").alias("component"))))
 
     def between(links: DataFrame, parts: DataFrame) -> DataFrame:
         """Links of classes as links of their components."""
-        a = sized(parts).select(F.col("class").alias("a"), F.col("component").alias("part_a"))
-        b = sized(parts).select(F.col("class").alias("b"), F.col("component").alias("part_b"))
+        a = parts.select(F.col("class").alias("a"), F.col("component").alias("part_a"))
+        b = parts.select(F.col("class").alias("b"), F.col("component").alias("part_b"))
         return links.join(a, "a").join(b, "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
 
     def still_open(lists: DataFrame, parts: DataFrame) -> DataFrame:
         """Postings of the lists that touch several components, with the length of their list."""
-        now = lists.select("post", "class").join(sized(parts), "class")
+        now = lists.select("post", "class").join(parts, "class")
         spread = now.groupBy("post").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
         return stored(now.join(spread.filter("x <> y").select("post", "n"), "post"))
 

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from telpulse.llm import near_dedup
+from telpulse.llm.components import component_stars
 from telpulse.llm.exact_dedup import distinct_contents, exact_duplicates
 from telpulse.llm.near_dedup import near_duplicates, signature, shingle_set
 from telpulse.llm.passages import remove_repeated_passages
@@ -79,6 +80,42 @@ def test_long_lists_of_copies_under_the_threshold(spark, monkeypatch):
     assert [got[i] for i in range(120)] == group and len(set(group)) > 5
 
 
+def jobs_of(spark, name, work):
+    """What ``work`` returns, and how many Spark jobs it took."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        return work(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("shape", ["random", "chain", "stars", "none"])
+def test_components_match_merging_one_edge_at_a_time(spark, shape):
+    rng = random.Random(4)
+    edges = {"random": [(rng.randrange(-200, 200), rng.randrange(-200, 200)) for _ in range(180)],
+             "chain": rng.sample([(i * 37 % 101, (i + 1) * 37 % 101) for i in range(100)], 100),
+             "stars": [(i % 5, i) for i in range(60)] * 2, "none": []}[shape]
+    group = {x: x for e in edges for x in e}
+    for a, b in edges:
+        low, high = sorted((group[a], group[b]))
+        group = {x: low if g == high else g for x, g in group.items()}
+    got = component_stars(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == sorted((x, g) for x, g in group.items() if x != g)
+
+
+def test_pairs_of_near_copies_take_few_jobs(spark):
+    """Each job leaves records of its tasks in the driver's memory."""
+    rng = random.Random(6)
+    texts = []
+    for i in range(0, 60, 2):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        texts += [(i, " ".join(words)), (i + 1, " ".join(words[:-1]))]
+    docs = spark.createDataFrame(rows_of(texts), SCHEMA)
+    got, jobs = jobs_of(spark, "near copies", lambda: near_duplicates(docs, shingle=3, percent=85).collect())
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in got) and len(got) == 60
+    assert jobs <= 75, jobs
+
+
 def test_signatures_estimate_similarity():
     a, b = (shingle_set(" ".join(map(str, range(x, x + 1000))).encode(), 3) for x in (0, 100))
     same = (signature(a, 512) == signature(b, 512)).mean()
